@@ -1,0 +1,20 @@
+"""Reference SQL for the jobs, one DuckDB query per file in ``sql/``.
+
+Each file is named after the job it states and reads the input tables as
+views named after them (products, reviews, review_lines, tagged_reviews,
+lexicon, category_rules).  Tests run a job and its SQL over the same small
+tables and compare the results.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def load_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+ORACLE_SQL = load_sql()
