@@ -437,10 +437,10 @@ def tfidf_terms_by_group(spark: SparkSession, root: str) -> DataFrame:
 
 def tfidf_group_summary(spark: SparkSession, root: str) -> DataFrame:
     """Review count and five best TF-IDF terms per group; written as one CSV."""
-    a = _analysis(spark, root)
     keys = list(GROUP_KEYS)
-    scores = terms.tfidf_scores(_tfidf_docs(a, keys, defaults.LONG_STOP_WORDS), keys, defaults.TFIDF_TERMS)
-    summary = _as_category(terms.summarize_terms(aggregates.group_counts(a, keys), scores, keys))
+    docs = settings.materialize(_tfidf_docs(_analysis(spark, root), keys, defaults.LONG_STOP_WORDS))
+    scores = terms.tfidf_scores(docs, keys, defaults.TFIDF_TERMS, materialize_docs=False)
+    summary = _as_category(terms.summarize_terms(aggregates.group_counts(docs, keys), scores, keys))
     summary = summary.select(*GROUP_REPORT_KEYS, "review_count", "top_terms")
     files.write_csv_report(summary, settings.job_dir(spark, "tfidf_group_summary", root))
     return summary
@@ -451,8 +451,9 @@ def tfidf_summary_by_rating(spark: SparkSession, root: str) -> DataFrame:
     keys = ["new_main_category", "rating", "tag", "sentiment"]
     a = (_analysis(spark, root).filter(F.col("rating").isNotNull())
          .withColumn("rating", F.col("rating").cast("int")))
-    scores = terms.tfidf_scores(_tfidf_docs(a, keys, defaults.LONG_STOP_WORDS), keys, defaults.TFIDF_TERMS)
-    summary = terms.summarize_terms(aggregates.group_counts(a, keys), scores, keys)
+    docs = settings.materialize(_tfidf_docs(a, keys, defaults.LONG_STOP_WORDS))
+    scores = terms.tfidf_scores(docs, keys, defaults.TFIDF_TERMS, materialize_docs=False)
+    summary = terms.summarize_terms(aggregates.group_counts(docs, keys), scores, keys)
     summary = summary.select(*keys, "review_count", "top_terms")
     files.write_csv_report(summary, settings.job_dir(spark, "tfidf_summary_by_rating", root))
     return summary

@@ -96,3 +96,15 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/{job}/{tag}"
+
+
+def materialize(df):
+    """Checkpoint a DataFrame that several branches of a job read.
+
+    The rows are written once to the session's reliable checkpoint folder
+    and later branches read them back, so the work that produced them runs
+    once and its lineage is cut (an executor loss costs a re-read, not a
+    re-run of the whole job).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
