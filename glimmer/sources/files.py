@@ -163,12 +163,12 @@ def write_json_arrays(records: DataFrame, path: str, records_per_file: int = 50_
     """
     n = records.count()
     buckets = max(1, -(-n // records_per_file))
-    bucketed = records.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
-    arrays = (bucketed.groupBy("_bucket")
+    bucketed = records.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+    arrays = (bucketed.groupBy("bucket")
               .agg(F.concat(F.lit("["), F.concat_ws(",", F.collect_list(record_column)), F.lit("]"))
                    .alias("value")))
-    arrays.repartition(buckets, "_bucket").select("_bucket", "value").write.mode("overwrite") \
-        .partitionBy("_bucket").text(path)
+    arrays.repartition(buckets, "bucket").select("bucket", "value").write.mode("overwrite") \
+        .partitionBy("bucket").text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
