@@ -137,8 +137,8 @@ def cloud_words(c: Column | str, stop_words: Iterable[str]) -> Column:
     (Unicode); it is lower-cased and loses a trailing 's; tokens made only of
     digits and stop words are dropped.
     """
-    raw = F.regexp_extract_all(text_or_empty(c), F.lit(r"(?U)\w[\w']*"), 0)
-    lowered = F.transform(raw, lambda t: F.regexp_replace(F.lower(t), "'s$", ""))
+    raw = F.regexp_extract_all(F.lower(text_or_empty(c)), F.lit(r"(?U)\w[\w']*"), 0)
+    lowered = F.transform(raw, lambda t: F.when(t.endswith("'s"), F.left(t, F.length(t) - 2)).otherwise(t))
     kept = F.filter(lowered, lambda t: ~t.rlike(r"(?U)^\d+$"))
     return without_words(kept, stop_words)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from glimmer.defaults import NO_ASPECT
 from glimmer.operators import classify, prepare, sentiment
-from glimmer.sources.tables import spread
+from glimmer.sources.tables import keep_small, spread
 
 ANALYSIS_COLUMNS = ("helpful_vote", "main_category", "parent_asin", "price", "product_name",
                     "rating", "sentiment", "tag", "text", "title", "user_id",
@@ -42,7 +42,7 @@ def joined_reviews(products: DataFrame, reviews: DataFrame,
                    extra_review_columns: Sequence[str] = ()) -> DataFrame:
     """Cleaned products joined to reviews, in the joined-table column order."""
     joined = prepare.join_reviews(prepare.clean_products(products),
-                                  prepare.project_reviews(reviews, extra_review_columns))
+                                  spread(prepare.project_reviews(reviews, extra_review_columns)))
     return joined.select(*prepare.JOINED_COLUMNS, *extra_review_columns)
 
 
@@ -62,7 +62,7 @@ def label_reviews(reviews: DataFrame, lexicon: DataFrame,
     """
     projected = spread(prepare.project_reviews(reviews, extra_review_columns))
     tagged = classify.classify_aspect(projected).filter(F.col("tag") != NO_ASPECT)
-    return sentiment.score_sentiment(tagged, lexicon)
+    return keep_small(sentiment.score_sentiment(tagged, lexicon), reviews)
 
 
 def scored_reviews(products: DataFrame, reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
