@@ -130,7 +130,7 @@ def remove_stop_words(tokens: Column | str, words: Iterable[str] | None = None)
     return without_words(_col(tokens), ENGLISH_STOP_WORDS if words is None else words)
 
 
-def cloud_words(c: Column | str, stop_words: Iterable[str]) -> Column:
+def cloud_words(c: Column | str, stop_words: Iterable[str] = ()) -> Column:
     """Word-cloud tokens of already de-marked text.
 
     A token is a word character followed by word characters or apostrophes

@@ -483,6 +483,14 @@ def word_cloud_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return _as_category(freq.select(*GROUP_KEYS, "term", "count", "weight"))
 
 
+def word_cloud_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Word-cloud counts per group with two-word phrases (collocations) formed within reviews."""
+    a = _analysis(spark, root)
+    docs = a.select(*GROUP_KEYS, text.cloud_words(text.strip_html("text")).alias("words"))
+    cloud = terms.word_cloud_phrases(docs, list(GROUP_KEYS), defaults.ENGLISH_STOP_WORDS)
+    return _as_category(cloud.select(*GROUP_KEYS, "term", "count", "weight", "is_phrase"))
+
+
 def word_cloud_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every group with its review count and word-cloud file name; written as CSV."""
     counts = aggregates.group_counts(_analysis(spark, root), GROUP_KEYS)

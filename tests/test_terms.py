@@ -59,3 +59,65 @@ def test_top_k_per_group_total_order(spark):
     got = [(r.g, r.k, r["rank"]) for r in aggregates.top_k_per_group(
         df, ["g"], [F.desc("n"), F.asc("k")], 2).orderBy("g", "rank").collect()]
     assert got == [("a", "p1", 1), ("a", "p2", 2), ("b", "p9", 1)]
+
+
+def brute_force_phrases(docs, stop, threshold=30.0, max_words=200):
+    """Plain-Python statement of the phrase rules, one group."""
+    import math
+    from collections import Counter
+
+    def fold(counts):
+        standard = {}
+        out = Counter()
+        for w, c in counts.items():
+            base = w[:-1] if w.endswith("s") and not w.endswith("ss") and len(w) > 1 else None
+            standard[w] = base if base is not None and base in counts else w
+            out[standard[w]] += c
+        return out, standard
+
+    def part(k, n, x):
+        return math.log(max(x, 1e-10)) * k + math.log(max(1 - x, 1e-10)) * (n - k)
+
+    unigrams = Counter(w for d in docs for w in d if w not in stop)
+    bigrams = Counter(f"{a} {b}" for d in docs for a, b in zip(d, d[1:]) if a not in stop and b not in stop)
+    n = sum(unigrams.values())
+    words, standard = fold(unigrams)
+    orig = dict(words)
+    phrases, _ = fold(bigrams)
+    result = Counter(words)
+    for phrase, c12 in phrases.items():
+        a, b = phrase.split(" ")
+        w1, w2 = standard[a], standard[b]
+        c1, c2 = orig[w1], orig[w2]
+        if n <= c1 or n <= c2:
+            score = 0.0
+        else:
+            p, p1, p2 = c2 / n, c12 / c1, (c2 - c12) / (n - c1)
+            score = -2 * (part(c12, c1, p) + part(c2 - c12, n - c1, p)
+                          - part(c12, c1, p1) - part(c2 - c12, n - c1, p2))
+        if score > threshold:
+            result[w1] -= c12
+            result[w2] -= c12
+            result[phrase] = c12
+    kept = sorted(((w, c) for w, c in result.items() if c > 0), key=lambda x: (-x[1], x[0]))[:max_words]
+    return {w: c for w, c in kept}
+
+
+def test_word_cloud_phrases_match_brute_force(spark):
+    import random
+    rnd = random.Random(5)
+    filler = ["cream", "scent", "jar", "lid", "skin", "glow", "night", "tube", "pumps", "pump"]
+    docs = []
+    for i in range(120):
+        words = [rnd.choice(filler) for _ in range(rnd.randint(0, 12))]
+        if i % 3 == 0:
+            pos = rnd.randint(0, len(words))
+            words[pos:pos] = ["hyaluronic", "acid"]
+        if i % 5 == 0:
+            words[1:1] = ["the", "jar"]
+        docs.append(words)
+    stop = ["the", "a", "and"]
+    df = spark.createDataFrame([("g", d) for d in docs], "g string, words array<string>")
+    got = {r.term: r["count"] for r in terms.word_cloud_phrases(df, ["g"], stop).collect()}
+    assert got == brute_force_phrases(docs, set(stop))
+    assert "hyaluronic acid" in got
