@@ -42,9 +42,24 @@ def duplicate_listings(products: DataFrame) -> DataFrame:
     return counts.filter(F.col("listing_count") >= 2)
 
 
+def record_hash(columns) -> F.Column:
+    """64-bit hash of a record; nulls are marked so (null, 'a') and ('a', null) differ."""
+    return F.xxhash64(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in columns])
+
+
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
-    """Sets of two or more review rows equal in all ten columns (nulls equal)."""
-    counts = reviews.groupBy(*REVIEW_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Sets of two or more review rows equal in all ten columns (nulls equal).
+
+    Two phases keep long texts out of the big shuffle: rows are first counted
+    by a 64-bit record hash (8 bytes per row cross the network), and only rows
+    whose hash repeats are grouped exactly on all ten columns, which also
+    separates any hash collisions.
+    """
+    hashed = reviews.withColumn("_h", record_hash(REVIEW_RECORD_COLUMNS))
+    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
+                .filter(F.col("_c") >= 2).select("_h"))
+    candidates = hashed.join(repeated, on="_h", how="left_semi")
+    counts = candidates.groupBy(*REVIEW_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return (counts.filter(F.col("copies") >= 2)
             .select("parent_asin", "user_id", "timestamp", "rating", "title", "text", "copies"))
 
