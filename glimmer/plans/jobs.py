@@ -31,6 +31,19 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _written_jsonl(spark: SparkSession, df: DataFrame, path: str, files_count: int | None = None) -> DataFrame:
+    """Write ``df`` as JSON Lines and return the written rows, read back with ``df``'s schema."""
+    files.write_jsonl(df, path, files=files_count)
+    return spark.read.schema(df.schema).json(path)
+
+
+def _written_csv(df: DataFrame, path: str) -> DataFrame:
+    """Compute a small report once, write it as one CSV file and return it."""
+    report = settings.materialize(df)
+    files.write_csv_report(report, path)
+    return report
+
+
 def _analysis(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
     return labelling.analysis_table(_t(spark, root, "products"), _t(spark, root, "reviews"),
                                     _t(spark, root, "lexicon"), _t(spark, root, "category_rules"),
@@ -117,8 +130,7 @@ def union_review_sources(spark: SparkSession, root: str) -> DataFrame:
 def clean_product_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Allowed products with the repaired key and the five fields later jobs use; written as JSON Lines."""
     cleaned = prepare.clean_products(_t(spark, root, "products"))
-    files.write_jsonl(cleaned, settings.job_dir(spark, "clean_product_metadata", root))
-    return cleaned
+    return _written_jsonl(spark, cleaned, settings.job_dir(spark, "clean_product_metadata", root))
 
 
 def product_price_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -181,15 +193,13 @@ def unmatched_review_products(spark: SparkSession, root: str) -> DataFrame:
 def join_reviews_to_products(spark: SparkSession, root: str) -> DataFrame:
     """The joined review table, written as one JSON Lines file."""
     joined = labelling.joined_reviews(_t(spark, root, "products"), _t(spark, root, "reviews"))
-    files.write_jsonl(joined, settings.job_dir(spark, "join_reviews_to_products", root), files=1)
-    return joined
+    return _written_jsonl(spark, joined, settings.job_dir(spark, "join_reviews_to_products", root), 1)
 
 
 def tag_review_aspects(spark: SparkSession, root: str) -> DataFrame:
     """Joined reviews with their keyword aspect; written as JSON Lines."""
     tagged = labelling.tagged_reviews(_t(spark, root, "products"), _t(spark, root, "reviews"))
-    files.write_jsonl(tagged, settings.job_dir(spark, "tag_review_aspects", root))
-    return tagged
+    return _written_jsonl(spark, tagged, settings.job_dir(spark, "tag_review_aspects", root))
 
 
 def aspect_keyword_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -202,8 +212,7 @@ def score_review_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Tagged (not 'other') joined reviews with polarity and sentiment; written as JSON Lines."""
     scored = labelling.scored_reviews(_t(spark, root, "products"), _t(spark, root, "reviews"),
                                       _t(spark, root, "lexicon"))
-    files.write_jsonl(scored, settings.job_dir(spark, "score_review_sentiment", root))
-    return scored
+    return _written_jsonl(spark, scored, settings.job_dir(spark, "score_review_sentiment", root))
 
 
 def regroup_free_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -427,7 +436,7 @@ def _group_tfidf(spark: SparkSession, root: str, keys, max_terms: int, stop_word
 def tfidf_terms_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Top-20 TF-IDF terms of every group; one term,score CSV per group, best first."""
     scores = _group_tfidf(spark, root, list(GROUP_KEYS), defaults.TFIDF_TERMS, defaults.LONG_STOP_WORDS)
-    scores = scores.select(*GROUP_KEYS, "term", "score", F.col("rank").cast("int"))
+    scores = settings.materialize(scores.select(*GROUP_KEYS, "term", "score", F.col("rank").cast("int")))
     out = settings.job_dir(spark, "tfidf_terms_by_group", root)
     files.write_csv_by_group(scores, out, GROUP_KEYS, ["rank"], ["term", "score"])
     slugs = [r.group for r in scores.select(text.group_slug(*GROUP_KEYS).alias("group")).distinct().collect()]
@@ -442,8 +451,7 @@ def tfidf_group_summary(spark: SparkSession, root: str) -> DataFrame:
     scores = terms.tfidf_scores(docs, keys, defaults.TFIDF_TERMS, materialize_docs=False)
     summary = _as_category(terms.summarize_terms(aggregates.group_counts(docs, keys), scores, keys))
     summary = summary.select(*GROUP_REPORT_KEYS, "review_count", "top_terms")
-    files.write_csv_report(summary, settings.job_dir(spark, "tfidf_group_summary", root))
-    return summary
+    return _written_csv(summary, settings.job_dir(spark, "tfidf_group_summary", root))
 
 
 def tfidf_summary_by_rating(spark: SparkSession, root: str) -> DataFrame:
@@ -455,8 +463,7 @@ def tfidf_summary_by_rating(spark: SparkSession, root: str) -> DataFrame:
     scores = terms.tfidf_scores(docs, keys, defaults.TFIDF_TERMS, materialize_docs=False)
     summary = terms.summarize_terms(aggregates.group_counts(docs, keys), scores, keys)
     summary = summary.select(*keys, "review_count", "top_terms")
-    files.write_csv_report(summary, settings.job_dir(spark, "tfidf_summary_by_rating", root))
-    return summary
+    return _written_csv(summary, settings.job_dir(spark, "tfidf_summary_by_rating", root))
 
 
 def tfidf_cloud_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -497,8 +504,7 @@ def word_cloud_manifest(spark: SparkSession, root: str) -> DataFrame:
     manifest = _as_category(counts.withColumn(
         "wordcloud_file", F.concat(text.group_slug(*GROUP_KEYS), F.lit(".png"))))
     manifest = manifest.select(*GROUP_REPORT_KEYS, "review_count", "wordcloud_file")
-    files.write_csv_report(manifest, settings.job_dir(spark, "word_cloud_manifest", root))
-    return manifest
+    return _written_csv(manifest, settings.job_dir(spark, "word_cloud_manifest", root))
 
 
 def approx_top_words_by_category(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
