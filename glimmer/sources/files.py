@@ -76,6 +76,22 @@ def write_csv_by_group(df: DataFrame, path: str, keys: Sequence[str], order: Seq
 
 # ---------------------------------------------------------------- raw lines
 
+def read_raw_lines(spark: SparkSession, path: str, glob: str = "*.jsonl") -> DataFrame:
+    """Raw line files as (file_name, line_no, line), one row per line, lines verbatim.
+
+    Each file is read whole by one task and split at newlines, which gives
+    exact 0-based line numbers; drop files are bounded (a few thousand
+    lines), so no task holds more than one file.  A final newline does not
+    start an extra line.
+    """
+    whole = (spark.read.option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").text(path, wholetext=True)
+             .select(F.col("_metadata.file_name").alias("file_name"), "value"))
+    body = F.regexp_replace("value", r"\n\z", "")
+    return (whole.select("file_name", F.posexplode(F.split(body, "\n")).alias("line_no", "line"))
+            .select("file_name", F.col("line_no").cast("bigint"), "line"))
+
+
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """Split raw lines into accepted review rows and rejects.
 
@@ -176,7 +192,7 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is read whole by one task (files are bounded by the writer).
     """
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     elements = files.select(F.explode(F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>"))
                             .alias("_obj"))
     return elements.filter(F.schema_of_variant("_obj").startswith("OBJECT"))

@@ -88,3 +88,19 @@ def test_split_by_category_rerun_replaces_only_written_folders(spark, tmp_path):
     back = files.read_by_category(spark, out)
     got = sorted((r.new_main_category, r.v, r.category_folder) for r in back.collect())
     assert got == [("Makeup", 5, "Makeup"), ("Sun Protection", 1, "Sun_Protection")]
+
+
+def test_read_raw_lines(spark, tmp_path):
+    folder = tmp_path / "drops"
+    folder.mkdir()
+    # Made-up drop files for the test, with a blank and a broken line.
+    (folder / "review_drop_000000.jsonl").write_text('{"rating": 5}\n\n{"rating": \n', encoding="utf-8")
+    (folder / "review_drop_000001.jsonl").write_text('{"text": "é"}', encoding="utf-8")
+    (folder / "review_drop_000002.jsonl").write_text("{}\n\n", encoding="utf-8")
+    (folder / "notes.txt").write_text("ignored", encoding="utf-8")
+    rows = sorted(tuple(r) for r in files.read_raw_lines(spark, str(folder)).collect())
+    assert rows == [("review_drop_000000.jsonl", 0, '{"rating": 5}'), ("review_drop_000000.jsonl", 1, ""),
+                    ("review_drop_000000.jsonl", 2, '{"rating": '), ("review_drop_000001.jsonl", 0, '{"text": "é"}'),
+                    ("review_drop_000002.jsonl", 0, "{}"), ("review_drop_000002.jsonl", 1, "")]
+    parsed = files.parse_review_lines(files.read_raw_lines(spark, str(folder)))
+    assert files.accepted_reviews(parsed).count() == 3 and files.rejected_lines(parsed).count() == 3
