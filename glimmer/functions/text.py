@@ -133,11 +133,13 @@ def remove_stop_words(tokens: Column | str, words: Iterable[str] | None = None)
 def cloud_words(c: Column | str, stop_words: Iterable[str] = ()) -> Column:
     """Word-cloud tokens of already de-marked text.
 
-    A token is a word character followed by word characters or apostrophes
-    (Unicode); it is lower-cased and loses a trailing 's; tokens made only of
-    digits and stop words are dropped.
+    A token is a word character (a Unicode letter, number or underscore)
+    followed by word characters or apostrophes; it is lower-cased and loses a
+    trailing 's; tokens made only of digits and stop words are dropped.
     """
-    raw = F.regexp_extract_all(F.lower(text_or_empty(c)), F.lit(r"(?U)\w[\w']*"), 0)
+    # Word characters as Python reads them: letters, numbers and underscore
+    # (Java's Unicode \w would also take combining marks such as emoji selectors).
+    raw = F.regexp_extract_all(F.lower(text_or_empty(c)), F.lit(r"[\p{L}\p{N}_][\p{L}\p{N}_']*"), 0)
     lowered = F.transform(raw, lambda t: F.when(t.endswith("'s"), F.left(t, F.length(t) - 2)).otherwise(t))
     kept = F.filter(lowered, lambda t: ~t.rlike(r"(?U)^\d+$"))
     return without_words(kept, stop_words)
