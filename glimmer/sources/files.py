@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glimmer.functions import json_fields
+from glimmer.settings import materialize
 from glimmer.functions.text import group_slug
 
 
@@ -116,15 +117,24 @@ def shard_lines(lines: DataFrame, path: str, max_lines: int = 200_000,
                 order: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
     """Split lines into shards of ``max_lines`` consecutive lines, in ``order``.
 
-    Global positions come from per-file line ranks plus per-file offsets
-    (a running sum over the small per-file count table), so no step orders
-    the whole input in one task.  Each shard is written by one task, in
-    order, as ``<path>/shard=<n>/``.  Returns (shard, first_line, line_count).
+    A line's global position is its file's offset (a running sum over the
+    small per-file count table) plus its position in the file.  When every
+    file's line numbers run 0..n-1 (checked on the per-file table) the line
+    number is that position, so no step gathers a file's lines in one task,
+    however large the file; otherwise lines are ranked within their file.
+    Each shard is written by one task, in order, as ``<path>/shard=<n>/``.
+    Returns (shard, first_line, line_count).
     """
     file_col, line_col = order
-    ranked = lines.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(file_col).orderBy(line_col)) - 1)
-    per_file = ranked.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
+    per_file = lines.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"),
+                                           F.min(line_col).alias("_lo"), F.max(line_col).alias("_hi"))
+    per_file = materialize(per_file)
+    gapless = per_file.filter((F.col("_lo") != 0) | (F.col("_hi") != F.col("_n") - 1)).limit(1).count() == 0
+    if gapless:
+        ranked = lines.withColumn("_rank", F.col(line_col).cast("bigint"))
+    else:
+        ranked = lines.withColumn(
+            "_rank", F.row_number().over(Window.partitionBy(file_col).orderBy(line_col)) - 1)
     offsets = per_file.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy(file_col)
                                     .rowsBetween(Window.unboundedPreceding, -1)))

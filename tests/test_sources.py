@@ -104,3 +104,14 @@ def test_read_raw_lines(spark, tmp_path):
                     ("review_drop_000002.jsonl", 0, "{}"), ("review_drop_000002.jsonl", 1, "")]
     parsed = files.parse_review_lines(files.read_raw_lines(spark, str(folder)))
     assert files.accepted_reviews(parsed).count() == 3 and files.rejected_lines(parsed).count() == 3
+
+
+def test_shards_rank_lines_when_numbers_have_gaps(spark, tmp_path):
+    df = spark.createDataFrame([("a", 0, "x0"), ("a", 5, "x5"), ("a", 9, "x9"), ("b", 3, "y3")],
+                               "file_name string, line_no bigint, line string")
+    out = str(tmp_path / "gaps")
+    stats = {r.shard: (r.first_line, r.line_count) for r in files.shard_lines(df, out, 2).collect()}
+    assert stats == {0: (0, 2), 1: (2, 2)}
+    files.name_partition_files(spark, out, "shard", [0, 1], "part_{}.jsonl")
+    with open(os.path.join(out, "part_1.jsonl"), encoding="utf-8") as fh:
+        assert fh.read().split("\n")[:-1] == ["x9", "y3"]
