@@ -80,17 +80,23 @@ def write_csv_by_group(df: DataFrame, path: str, keys: Sequence[str], order: Seq
 def read_raw_lines(spark: SparkSession, path: str, glob: str = "*.jsonl") -> DataFrame:
     """Raw line files as (file_name, line_no, line), one row per line, lines verbatim.
 
-    Each file is read whole by one task and split at newlines, which gives
-    exact 0-based line numbers; drop files are bounded (a few thousand
-    lines), so no task holds more than one file.  A final newline does not
-    start an extra line.
+    Files are read as ordinary splittable text, so a large file is spread
+    over many tasks.  Exact 0-based line numbers come from the splits: a
+    split's lines are consecutive rows of one task, so a line's index inside
+    its split is its row id minus the split's first row id, and a running sum
+    of line counts over a file's earlier splits (a small per-split table)
+    gives the split's first line number.
     """
-    whole = (spark.read.option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").text(path, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"), "value"))
-    body = F.regexp_replace("value", r"\n\z", "")
-    return (whole.select("file_name", F.posexplode(F.split(body, "\n")).alias("line_no", "line"))
-            .select("file_name", F.col("line_no").cast("bigint"), "line"))
+    raw = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(path)
+           .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
+    splits = raw.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (raw.join(splits, on=["_path", "_block"])
+            .select("file_name", (F.col("_start") + F.col("_id") - F.col("_first")).cast("bigint").alias("line_no"),
+                    "line"))
 
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:

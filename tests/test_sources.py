@@ -115,3 +115,19 @@ def test_shards_rank_lines_when_numbers_have_gaps(spark, tmp_path):
     files.name_partition_files(spark, out, "shard", [0, 1], "part_{}.jsonl")
     with open(os.path.join(out, "part_1.jsonl"), encoding="utf-8") as fh:
         assert fh.read().split("\n")[:-1] == ["x9", "y3"]
+
+
+def test_read_raw_lines_across_splits(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    lines = [f'{{"n": {i}}}' if i % 9 else "" for i in range(400)]
+    (folder / "review_drop_000000.jsonl").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = files.read_raw_lines(spark, str(folder))
+        got = sorted((r.line_no, r.line) for r in df.collect())
+        assert df.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate(lines))
