@@ -80,7 +80,7 @@ def ingest_review_lines(spark: SparkSession, root: str) -> DataFrame:
         "file_name", "line_no",
         F.when(F.col("_obj").isNull(), F.col("line")).alias("line"),
         *json_fields.review_fields(F.col("_obj")))
-    table.write.mode("overwrite").partitionBy("status").parquet(out)
+    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(out)
     return (spark.read.parquet(out).filter(F.col("status") == "accepted")
             .select("file_name", "line_no", *json_fields.REVIEW_COLUMNS))
 

@@ -72,7 +72,8 @@ def write_csv_by_group(df: DataFrame, path: str, keys: Sequence[str], order: Seq
            .repartition(slug_column)
            .sortWithinPartitions(slug_column, *order)
            .select(slug_column, *columns))
-    out.write.mode("overwrite").partitionBy(slug_column).option("header", "true").csv(path)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(slug_column).option("header", "true").csv(path))
 
 
 # ---------------------------------------------------------------- raw lines
@@ -150,7 +151,7 @@ def shard_lines(lines: DataFrame, path: str, max_lines: int = 200_000,
                   .withColumn("shard", F.floor(F.col("_pos") / max_lines).cast("bigint")))
     (positioned.repartition("shard").sortWithinPartitions("shard", "_pos")
      .select("shard", F.col("line").alias("value"))
-     .write.mode("overwrite").partitionBy("shard").text(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").text(path))
     return (positioned.groupBy("shard")
             .agg(F.min("_pos").alias("first_line"), F.count(F.lit(1)).alias("line_count")))
 
@@ -160,8 +161,10 @@ def name_partition_files(spark: SparkSession, path: str, column: str, values: Se
     """Move the single data file of each ``<column>=<value>`` folder to ``name.format(value)``.
 
     Only folders this library has just written are touched: each holds one
-    file because its rows were written by one task.  The emptied folder is
-    removed.  This is metadata work on the driver, one rename per folder.
+    file because its rows were written by one task, and the emptied folder
+    (made by that same write) is removed.  An existing file of the target
+    name is never replaced.  This is metadata work on the driver, one rename
+    per folder.
     """
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path
@@ -175,7 +178,7 @@ def name_partition_files(spark: SparkSession, path: str, column: str, values: Se
         files = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")]
         target = hpath(root, name.format(value))
         if fs.exists(target):
-            fs.delete(target, False)
+            raise FileExistsError(f"{target.toString()} already exists; write the folder afresh first")
         if files:
             fs.rename(files[0], target)
         fs.delete(folder, True)
@@ -199,8 +202,8 @@ def write_json_arrays(records: DataFrame, path: str, records_per_file: int = 50_
     arrays = (bucketed.groupBy("bucket")
               .agg(F.concat(F.lit("["), F.concat_ws(",", F.collect_list(record_column)), F.lit("]"))
                    .alias("value")))
-    arrays.repartition(buckets, "bucket").select("bucket", "value").write.mode("overwrite") \
-        .partitionBy("bucket").text(path)
+    (arrays.repartition(buckets, "bucket").select("bucket", "value").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("bucket").text(path))
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:

@@ -126,7 +126,8 @@ def stream_ingest_review_lines(spark: SparkSession, root: str) -> DataFrame:
         *json_fields.review_fields(F.col("_obj")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("status").parquet(f"{out}/batches/batch_id={batch_id}")
+        (batch.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("status").parquet(f"{out}/batches/batch_id={batch_id}"))
 
     q = (table.writeStream.foreachBatch(write).option("checkpointLocation", out + "/_checkpoint")
          .trigger(availableNow=True).start())
