@@ -87,13 +87,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     spark.sparkContext.setCheckpointDir(work_root(spark) + "/_checkpoints")
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
+def job_dir(spark: SparkSession, job: str, source: str, variant: str = "") -> str:
     """Stable output folder of one job over one input root.
 
-    Re-running a job on the same input replaces its previous output; runs on
-    different inputs never share a folder.
+    Re-running a job on the same input replaces its previous output (or, for
+    a streaming job, resumes from its checkpoint); runs on different inputs
+    never share a folder.  ``variant`` separates incompatible versions of a
+    job, such as a streaming query whose state or output schema changed.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    key = os.path.abspath(source) + "|" + variant
+    tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/{job}/{tag}"
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glimmer import settings
+from glimmer import __version__, settings
 from glimmer.defaults import GROUP_KEYS
 from glimmer.functions import json_fields
 from glimmer.operators import prepare
@@ -60,6 +60,12 @@ def labelled_stream(spark: SparkSession, root: str, extra_review_columns: tuple[
     return joined.select(*labelling.ANALYSIS_COLUMNS, *extra_review_columns)
 
 
+def _stream_dir(spark: SparkSession, job: str, root: str, stream: DataFrame) -> str:
+    """Job folder keyed also by library version and output schema, so a changed
+    query starts a fresh checkpoint instead of resuming incompatible state."""
+    return settings.job_dir(spark, job, root, variant=f"{__version__}|{stream.schema.simpleString()}")
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -68,8 +74,9 @@ def _run(query) -> None:
 
 def stream_label_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Label streamed reviews into an append-only analysis table (exactly-once file sink)."""
-    out = settings.job_dir(spark, "stream_label_reviews", root)
-    q = (labelled_stream(spark, root).writeStream.format("parquet")
+    stream = labelled_stream(spark, root)
+    out = _stream_dir(spark, "stream_label_reviews", root, stream)
+    q = (stream.writeStream.format("parquet")
          .option("path", out + "/table").option("checkpointLocation", out + "/_checkpoint")
          .outputMode("append").trigger(availableNow=True).start())
     _run(q)
@@ -90,8 +97,8 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 
 
 def _running_counts(spark: SparkSession, root: str, job: str, stream: DataFrame, keys: list[str]) -> DataFrame:
-    out = settings.job_dir(spark, job, root)
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("review_count"))
+    out = _stream_dir(spark, job, root, counts)
     q = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out + "/updates"))
          .option("checkpointLocation", out + "/_checkpoint").trigger(availableNow=True).start())
     _run(q)
@@ -115,16 +122,21 @@ def stream_daily_review_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("day", "category", F.col("review_count").cast("bigint"))
 
 
-def stream_ingest_review_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Parse streamed raw lines; accepted rows and rejects land per micro-batch, exactly once."""
-    out = settings.job_dir(spark, "stream_ingest_review_lines", root)
+def _line_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed raw lines, each marked accepted or rejected and typed as in batch ingestion."""
     parsed = parse_review_lines(table_stream(spark, root, "review_lines"))
-    table = parsed.select(
+    return parsed.select(
         F.when(F.col("_obj").isNotNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         "file_name", "line_no",
         F.when(F.col("_obj").isNull(), F.col("line")).alias("line"),
         *json_fields.review_fields(F.col("_obj")))
 
+
+def stream_ingest_review_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Parse streamed raw lines; accepted rows and rejects land per micro-batch, exactly once."""
+    table = _line_stream(spark, root)
+    out = _stream_dir(spark, "stream_ingest_review_lines", root, table)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("status").parquet(f"{out}/batches/batch_id={batch_id}"))
@@ -137,7 +149,7 @@ def stream_ingest_review_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine written by ``stream_ingest_review_lines``."""
-    out = settings.job_dir(spark, "stream_ingest_review_lines", root)
+    """The quarantine written by ``stream_ingest_review_lines`` (run it first)."""
+    out = _stream_dir(spark, "stream_ingest_review_lines", root, _line_stream(spark, root))
     return (spark.read.parquet(out + "/batches").filter(F.col("status") == "rejected")
             .select("file_name", "line_no", "line"))

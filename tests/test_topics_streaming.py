@@ -87,3 +87,12 @@ def test_lda_topics_by_group_laws(spark, small_root):
             assert r.top_words.startswith(f"Topic {r.topic_no}: ")
             words = [w for w in r.top_words.split(": ", 1)[1].split(", ") if w]
             assert len(words) == len(set(words)) <= 10
+
+
+def test_stream_ingest_matches_batch(spark, odd_root):
+    accepted = stream_jobs.stream_ingest_review_lines(spark, odd_root)
+    rejected = stream_jobs.stream_rejected_lines(spark, odd_root)
+    batch_accepted = jobs.ingest_review_lines(spark, odd_root)
+    batch_rejected = jobs.review_line_rejects(spark, odd_root)
+    assert sorted(map(tuple, accepted.collect()), key=repr) == sorted(map(tuple, batch_accepted.collect()), key=repr)
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, batch_rejected.collect()))
