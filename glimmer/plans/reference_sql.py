@@ -395,13 +395,93 @@ SELECT z.new_main_category, z.rating, z.tag, z.sentiment, z.n AS review_count,
        coalesce(b.top_terms, '') AS top_terms
 FROM sizes z LEFT JOIN best b USING ({_RK})""")
 
-APPROX_TOP_WORDS_EXACT_SQL = f"""{_ANALYSIS_WITH},
-toks AS (SELECT new_main_category AS category,
-                unnest(list_filter(list_filter(string_split_regex(lower(regexp_replace({_strip_html('text')},
-                         '^{_WS}+|{_WS}+$', '', 'g')), '{_WS}'), lambda x: x <> ''),
-                       lambda x: NOT list_contains({_list(sorted(set(ENGLISH_STOP_WORDS)))}, x))) AS term
-         FROM analysis)
-SELECT category, term, count(*) AS exact_count FROM toks GROUP BY 1, 2"""
+_STOP_ENGLISH = _list(sorted(set(ENGLISH_STOP_WORDS)))
+
+_TOKENS = ("list_filter(list_filter(string_split_regex(lower(regexp_replace(" + _strip_html("text")
+           + ", '^" + _WS + "+|" + _WS + "+$', '', 'g')), '" + _WS + "'), lambda x: x <> ''), "
+           "lambda x: NOT list_contains(" + _STOP_ENGLISH + ", x))")
+
+TOKENIZE_REVIEWS_SQL = f"""{_ANALYSIS_WITH}
+SELECT parent_asin, new_main_category, tag, sentiment, {_TOKENS} AS tokens FROM analysis"""
+
+CORPUS_VOCABULARY_SQL = f"""{_ANALYSIS_WITH},
+docs AS MATERIALIZED (SELECT row_number() OVER () AS did, {_TOKENS} AS toks FROM analysis),
+occ AS (SELECT did, unnest(toks) AS term FROM docs),
+stats AS (SELECT term, count(*) AS term_count, count(DISTINCT did) AS doc_freq FROM occ GROUP BY term),
+ranked AS (SELECT *, row_number() OVER (ORDER BY term_count DESC, term ASC) - 1 AS term_index FROM stats)
+SELECT term, CAST(term_index AS INTEGER) AS term_index, term_count, doc_freq FROM ranked
+WHERE term_index < 262144"""
+
+APPROX_TOP_WORDS_BY_CATEGORY_SQL = f"""{_ANALYSIS_WITH},
+toks AS (SELECT new_main_category AS category, unnest({_TOKENS}) AS term FROM analysis),
+counts AS (SELECT category, term, count(*) AS estimated_count FROM toks GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY estimated_count DESC, term ASC) AS r
+           FROM counts)
+SELECT category, term, estimated_count FROM ranked WHERE r <= 20"""
+
+_CLOUD_WORDS = ("list_filter(list_filter(list_transform(regexp_extract_all(lower(" + _strip_html("text")
+                + r"), '[\p{L}\p{N}_][\p{L}\p{N}_'']*'), "
+                + "lambda t: CASE WHEN ends_with(t, '''s') THEN left(t, length(t) - 2) ELSE t END), "
+                + r"lambda t: NOT regexp_full_match(t, '\p{Nd}+')), "
+                + "lambda t: NOT list_contains(" + _STOP_ENGLISH + ", t))")
+
+WORD_CLOUD_FREQUENCIES_SQL = f"""{_ANALYSIS_WITH},
+toks AS (SELECT {_GK}, unnest({_CLOUD_WORDS}) AS term FROM analysis),
+counts AS (SELECT {_GK}, term, count(*) AS c FROM toks GROUP BY ALL),
+folded AS (
+  SELECT c1.new_main_category, c1.tag, c1.sentiment,
+         CASE WHEN c2.term IS NOT NULL THEN c2.term ELSE c1.term END AS term, c1.c
+  FROM counts c1 LEFT JOIN counts c2
+    ON c1.new_main_category = c2.new_main_category AND c1.tag = c2.tag AND c1.sentiment = c2.sentiment
+   AND c2.term = left(c1.term, length(c1.term) - 1)
+   AND ends_with(c1.term, 's') AND NOT ends_with(c1.term, 'ss') AND length(c1.term) > 1),
+summed AS (SELECT {_GK}, term, sum(c) AS count FROM folded GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY {_GK} ORDER BY count DESC, term ASC) AS r FROM summed)
+SELECT new_main_category AS category, tag, sentiment, term, CAST(count AS BIGINT) AS count,
+       count / max(count) OVER (PARTITION BY {_GK}) AS weight
+FROM ranked WHERE r <= 200"""
+
+SHARD_REVIEW_LINES_SQL = """
+WITH pos AS (SELECT row_number() OVER (ORDER BY file_name, line_no) - 1 AS p FROM review_lines)
+SELECT 'part_' || CAST(p // 200000 AS VARCHAR) || '.jsonl' AS shard_name, min(p) AS first_line,
+       count(*) AS line_count
+FROM pos GROUP BY p // 200000"""
+
+_LINE = "trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+_IS_OBJECT = f"(CASE WHEN coalesce(json_valid({_LINE}), false) THEN json_type({_LINE}) = 'OBJECT' ELSE false END)"
+
+
+def _json_field(name: str, kind: str) -> str:
+    t = f"json_type({_LINE}, '$.{name}')"
+    v = f"json_extract({_LINE}, '$.{name}')"
+    if kind == "double":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({v} AS DOUBLE) END AS {name}"
+    if kind == "bigint":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN CAST({v} AS BIGINT) END AS {name}"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({_LINE}, '$.{name}') END AS {name}"
+    if kind == "boolean":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST({v} AS BOOLEAN) END AS {name}"
+    if kind == "timestamp":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN epoch_ms(CAST({v} AS BIGINT)) END AS \"{name}\""
+    if kind == "strings":
+        return (f"CASE WHEN {t} = 'ARRAY' THEN list_transform(CAST(json_extract({_LINE}, '$.{name}[*]') AS JSON[]), "
+                f"lambda e: CASE WHEN json_type(e) = 'VARCHAR' THEN json_extract_string(e, '$') END) END AS {name}")
+    raise ValueError(kind)
+
+
+_REVIEW_FIELDS = ", ".join(_json_field(n, k) for n, k in (
+    ("rating", "double"), ("title", "string"), ("text", "string"), ("images", "strings"),
+    ("asin", "string"), ("parent_asin", "string"), ("user_id", "string"), ("timestamp", "timestamp"),
+    ("helpful_vote", "bigint"), ("verified_purchase", "boolean")))
+
+INGEST_REVIEW_LINES_SQL = f"""
+SELECT file_name, line_no, {_REVIEW_FIELDS} FROM review_lines WHERE {_IS_OBJECT}"""
+
+STREAM_INGEST_REVIEW_LINES_SQL = INGEST_REVIEW_LINES_SQL
+
+REVIEW_LINE_REJECTS_SQL = f"""
+SELECT file_name, line_no, line FROM review_lines WHERE NOT {_IS_OBJECT}"""
 
 # The reference SQL of every job that has one, by job name.
 ORACLE_SQL = {
@@ -447,4 +527,12 @@ ORACLE_SQL = {
     "tfidf_cloud_weights": TFIDF_CLOUD_WEIGHTS_SQL,
     "tfidf_group_summary": TFIDF_GROUP_SUMMARY_SQL,
     "tfidf_summary_by_rating": TFIDF_SUMMARY_BY_RATING_SQL,
+    "tokenize_reviews": TOKENIZE_REVIEWS_SQL,
+    "corpus_vocabulary": CORPUS_VOCABULARY_SQL,
+    "approx_top_words_by_category": APPROX_TOP_WORDS_BY_CATEGORY_SQL,
+    "word_cloud_frequencies": WORD_CLOUD_FREQUENCIES_SQL,
+    "shard_review_lines": SHARD_REVIEW_LINES_SQL,
+    "ingest_review_lines": INGEST_REVIEW_LINES_SQL,
+    "stream_ingest_review_lines": STREAM_INGEST_REVIEW_LINES_SQL,
+    "review_line_rejects": REVIEW_LINE_REJECTS_SQL,
 }
