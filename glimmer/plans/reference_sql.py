@@ -483,6 +483,28 @@ STREAM_INGEST_REVIEW_LINES_SQL = INGEST_REVIEW_LINES_SQL
 REVIEW_LINE_REJECTS_SQL = f"""
 SELECT file_name, line_no, line FROM review_lines WHERE NOT {_IS_OBJECT}"""
 
+_REVIEW_COLUMNS = ('rating, title, text, images, asin, parent_asin, user_id, "timestamp", helpful_vote, '
+                   'verified_purchase')
+
+UNION_REVIEW_SOURCES_SQL = f"""
+SELECT 'reviews' AS source, {_REVIEW_COLUMNS} FROM reviews
+UNION ALL
+SELECT 'review_lines' AS source, {_REVIEW_FIELDS} FROM review_lines WHERE {_IS_OBJECT}"""
+
+EXPORT_REVIEW_JSON_ARRAYS_SQL = f"""
+SELECT count(*) FILTER (WHERE {_IS_OBJECT}) AS total_records,
+       count(*) FILTER (WHERE NOT {_IS_OBJECT}) AS rejected_lines
+FROM review_lines"""
+
+RELOAD_JSON_ARRAY_EXPORT_SQL = f"""
+SELECT {_REVIEW_FIELDS} FROM review_lines WHERE {_IS_OBJECT}"""
+
+SPLIT_REVIEWS_BY_CATEGORY_SQL = f"""{_ANALYSIS_WITH}
+SELECT new_main_category, replace(new_main_category, ' ', '_') AS folder, count(*) AS review_count
+FROM analysis GROUP BY 1, 2"""
+
+RESUME_CATEGORY_SPLIT_SQL = SPLIT_REVIEWS_BY_CATEGORY_SQL
+
 # The reference SQL of every job that has one, by job name.
 ORACLE_SQL = {
     "clean_product_metadata": CLEAN_PRODUCT_METADATA_SQL,
@@ -535,4 +557,9 @@ ORACLE_SQL = {
     "ingest_review_lines": INGEST_REVIEW_LINES_SQL,
     "stream_ingest_review_lines": STREAM_INGEST_REVIEW_LINES_SQL,
     "review_line_rejects": REVIEW_LINE_REJECTS_SQL,
+    "union_review_sources": UNION_REVIEW_SOURCES_SQL,
+    "export_review_json_arrays": EXPORT_REVIEW_JSON_ARRAYS_SQL,
+    "reload_json_array_export": RELOAD_JSON_ARRAY_EXPORT_SQL,
+    "split_reviews_by_category": SPLIT_REVIEWS_BY_CATEGORY_SQL,
+    "resume_category_split": RESUME_CATEGORY_SPLIT_SQL,
 }
