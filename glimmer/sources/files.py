@@ -120,6 +120,17 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("_obj").isNull()).select("file_name", "line_no", "line")
 
 
+def read_jsonl_tolerant(spark: SparkSession, path: str, glob: str = "*.json*") -> tuple[DataFrame, DataFrame]:
+    """Read JSON Lines files strictly: (review rows, rejected lines).
+
+    Rows carry file_name and line_no with the declared review fields; every
+    line that is not exactly one JSON object (blank lines included) is
+    returned as a reject with its file name, line number and text.
+    """
+    parsed = parse_review_lines(read_raw_lines(spark, path, glob))
+    return accepted_reviews(parsed), rejected_lines(parsed)
+
+
 def shard_lines(lines: DataFrame, path: str, max_lines: int = 200_000,
                 order: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
     """Split lines into shards of ``max_lines`` consecutive lines, in ``order``.

@@ -131,3 +131,13 @@ def test_read_raw_lines_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == list(enumerate(lines))
+
+
+def test_read_jsonl_tolerant(spark, tmp_path):
+    folder = tmp_path / "tolerant"
+    folder.mkdir()
+    # Made-up lines for the test: two valid, one blank, one truncated.
+    (folder / "a.json").write_text('{"rating": 4}\n\n{"text": "ok"}\n{"rating": \n', encoding="utf-8")
+    rows, rejects = files.read_jsonl_tolerant(spark, str(folder))
+    assert sorted((r.line_no, r.rating, r.text) for r in rows.collect()) == [(0, 4.0, None), (2, None, "ok")]
+    assert sorted((r.file_name, r.line_no) for r in rejects.collect()) == [("a.json", 1), ("a.json", 3)]
