@@ -16,3 +16,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     variable keeps one evaluation and keeps generated code small.
     """
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_double(value: float | None) -> str:
+    """A Spark SQL double literal (exact round trip) or a typed null."""
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def literal_array(values) -> Column:
+    """An array literal of strings, built from one SQL expression (one call to the JVM)."""
+    values = list(values)
+    if not values:
+        return F.array().cast("array<string>")
+    return F.expr("array(" + ", ".join(sql_string(v) for v in values) + ")")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glimmer.functions.exprs import let
+from glimmer.functions.exprs import let, literal_array
 from glimmer.defaults import ASPECT_KEYWORDS, NO_ASPECT, OTHER_TAG_GROUP, TAG_GROUP_RULES
 
 # Rule tables beyond this size are a data error, not configuration.
@@ -28,13 +28,13 @@ def _col(c: Column | str) -> Column:
 
 def keyword_hits(text: Column, keywords: Sequence[str]) -> Column:
     """How many distinct keywords occur in ``text`` as substrings."""
-    kws = F.array(*[F.lit(k) for k in dict.fromkeys(keywords)])
+    kws = literal_array(dict.fromkeys(keywords))
     return F.size(F.filter(kws, lambda k: F.instr(text, k) > 0))
 
 
 def _pick_best(scores: Column, names: Sequence[str]) -> Column:
     """Name of the highest positive score in an array; ties go to the earlier name."""
-    names_arr = F.array(*[F.lit(n) for n in names])
+    names_arr = literal_array(names)
 
     def pick(arr: Column) -> Column:
         best = F.array_max(arr)

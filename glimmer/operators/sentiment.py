@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glimmer.functions.exprs import let
+from glimmer.functions.exprs import let, sql_double, sql_string
 from glimmer.defaults import (EXCLAMATION_FACTOR, NEGATION_FACTOR, NEGATION_WORDS,
                               NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD)
 
@@ -52,25 +52,26 @@ def lexicon_entries(lexicon: DataFrame) -> list[tuple[str, float, float | None]]
 
 
 class Lexicon:
-    """A summarised lexicon as column expressions.
+    """A summarised lexicon as one map literal word -> struct(p, f).
 
-    ``entries`` becomes a map literal (folded to one constant by the
-    optimizer) and a word list for a hashed membership test, so only words
-    that are in the lexicon pay for the map lookup.
+    The literal is written as a single SQL expression, so building it costs
+    one call to the JVM whatever the lexicon size, and the optimizer folds
+    it to a constant.
     """
 
     def __init__(self, entries: list[tuple[str, float, float | None]]):
         self.words = [w for w, _, _ in entries]
-        keys = F.array(*[F.lit(w) for w in self.words]) if entries else F.array().cast("array<string>")
-        values = F.array(*[F.struct(F.lit(p).cast("double").alias("p"), F.lit(f).cast("double").alias("f"))
-                           for _, p, f in entries]) if entries else \
-            F.array().cast("array<struct<p: double, f: double>>")
-        self.map = F.map_from_arrays(keys, values)
+        if not entries:
+            self.map = F.expr("map_from_arrays(CAST(array() AS ARRAY<STRING>), "
+                              "CAST(array() AS ARRAY<STRUCT<p: DOUBLE, f: DOUBLE>>))")
+            return
+        keys = ", ".join(sql_string(w) for w, _, _ in entries)
+        values = ", ".join(f"named_struct('p', {sql_double(p)}, 'f', {sql_double(f)})" for _, p, f in entries)
+        self.map = F.expr(f"map_from_arrays(array({keys}), array({values}))")
 
     def lookup(self, word: Column) -> Column:
-        if not self.words:
-            return F.lit(None).cast("struct<p: double, f: double>")
-        return F.when(word.isin(self.words), F.try_element_at(self.map, word))
+        """The word's struct(p, f), or null when it is not in the lexicon."""
+        return F.try_element_at(self.map, word)
 
 
 def lexicon_map(lexicon: DataFrame) -> Lexicon:

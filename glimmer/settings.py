@@ -14,6 +14,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.glimmer.outputDir"
@@ -109,4 +110,10 @@ def materialize(df):
     re-run of the whole job).
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first so that writing the checkpoint files does not compute the
+    # plan a second time; the checkpointed copy replaces the cached one.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
