@@ -500,9 +500,7 @@ def word_cloud_phrases(spark: SparkSession, root: str) -> DataFrame:
 
 def word_cloud_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every group with its review count and word-cloud file name; written as CSV."""
-    counts = aggregates.group_counts(_analysis(spark, root), GROUP_KEYS)
-    manifest = _as_category(counts.withColumn(
-        "wordcloud_file", F.concat(text.group_slug(*GROUP_KEYS), F.lit(".png"))))
+    manifest = _as_category(terms.cloud_manifest(_analysis(spark, root), GROUP_KEYS))
     manifest = manifest.select(*GROUP_REPORT_KEYS, "review_count", "wordcloud_file")
     return _written_csv(manifest, settings.job_dir(spark, "word_cloud_manifest", root))
 

@@ -121,3 +121,10 @@ def test_word_cloud_phrases_match_brute_force(spark):
     got = {r.term: r["count"] for r in terms.word_cloud_phrases(df, ["g"], stop).collect()}
     assert got == brute_force_phrases(docs, set(stop))
     assert "hyaluronic acid" in got
+
+
+def test_cloud_manifest(spark):
+    df = spark.createDataFrame([("Sun Protection", "Quality"), ("Sun Protection", "Quality"), (None, "Packing")],
+                               "c string, t string")
+    got = [(r.c, r.t, r.review_count, r.wordcloud_file) for r in terms.cloud_manifest(df, ["c", "t"]).collect()]
+    assert got == [("Sun Protection", "Quality", 2, "Sun_Protection_Quality.png")]
