@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import shutil
 
-from pyspark.sql import functions as F
 
 from glimmer.operators import topics
 from glimmer.plans import jobs, topics_jobs
