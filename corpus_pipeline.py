@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glimmer.llm.decontaminate import find_leaks
+from glimmer.llm.graph import saved
 from glimmer.llm.language_id import fit_languages, identify_languages
 from glimmer.llm.ngram_join import similar_texts
 from glimmer.llm.packing import pack_documents
@@ -29,9 +30,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, table_root: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and rows without an id."""
-    others = similar_texts(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates, one row for an id, and rows without an id."""
+    found = saved(similar_texts(docs).select("doc_id", "component_id"))
+    others = found.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = saved(found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
