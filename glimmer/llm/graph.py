@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,27 +11,35 @@ from glimmer.settings import ensure_checkpoint_dir
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder once and go on from there."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the session's checkpoint folder once and go on from there.
+
+    Unlike ``DataFrame.checkpoint`` the copy is Parquet, whose true size the
+    optimizer knows; estimates that are carried on would multiply with every
+    join of a loop.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/saved-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def components(edges: DataFrame) -> DataFrame:
     """The nodes of ``edges`` (a, b: long) with a label that connected nodes share: (node, root).
 
-    Every round sends each node to the neighbour (or itself) that comes first
+    Every round sends each node to the one within two steps that comes first
     in an order drawn anew for the round, and replaces the edges by those
-    between such neighbours.  The graph shrinks by a constant share a round,
-    chains and stars alike, and a hub's edges are only counted, never
-    gathered in a list.
+    between the nodes so reached.  Stars and dense groups end after one
+    round, and chains shrink by a constant share.  A hub's edges are only
+    compared, never gathered in a list.
     """
     edges = saved(edges.select("a", "b").where("a <> b").distinct())
     steps = []
     while not edges.isEmpty():
-        salt = F.lit(len(steps))
-        ends = edges.select("a", "b").union(edges.select("b", "a")).union(edges.select("a", "a")).union(edges.select("b", "b"))
-        first = F.min(F.struct(F.xxhash64("b", salt).alias("h"), F.col("b").alias("to")))
-        step = saved(ends.toDF("a", "b").groupBy("a").agg(first.alias("m")).select(F.col("a").alias("node"), F.col("m.to").alias("root")))
+        near = edges.union(edges.select("b", "a")).union(edges.select("a", "a")).union(edges.select("b", "b")).toDF("a", "b")
+        first = near.groupBy("a").agg(F.min(F.struct(F.xxhash64("b", F.lit(len(steps))).alias("h"), "b")).alias("first"))
+        second = near.join(first.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("first").alias("first"))
+        step = saved(second.select(F.col("a").alias("node"), F.col("first.b").alias("root")))
         steps.append(step)
         edges = saved(
             edges.join(step.toDF("a", "to_a"), "a").join(step.toDF("b", "to_b"), "b")
