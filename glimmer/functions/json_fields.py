@@ -33,6 +33,9 @@ REVIEW_FIELDS = (
 
 REVIEW_COLUMNS = tuple(name for name, _ in REVIEW_FIELDS)
 
+# Timestamps are kept in microseconds; milliseconds beyond this overflow them.
+MAX_MILLIS = (2**63 - 1) // 1000
+
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -41,12 +44,18 @@ def strip_ascii_space(c: Column) -> Column:
 
 
 def parse_object(line: Column) -> Column:
-    """VARIANT of the line if it is exactly one JSON object, else null."""
+    """VARIANT of the line if it is exactly one JSON object, else null.
+
+    The parser stops after the first value, so the line is parsed as the
+    first of two array elements: whatever else it holds then shows up as
+    further elements or as an error.
+    """
     body = strip_ascii_space(line)
-    parsed = F.try_parse_json(body)
-    is_object = (body.startswith("{") & body.endswith("}")
-                 & F.schema_of_variant(parsed).startswith("OBJECT"))
-    return F.when(is_object, parsed)
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    first, second, third = (F.try_variant_get(parsed, f"$[{i}]", "variant") for i in range(3))
+    is_object = (body.startswith("{") & body.endswith("}") & second.isNotNull() & third.isNull()
+                 & F.schema_of_variant(first).startswith("OBJECT"))
+    return F.when(is_object, first)
 
 
 def _json_type(v: Column, path: str) -> Column:
@@ -68,7 +77,8 @@ def typed_field(v: Column, name: str, kind: str) -> Column:
     if kind == "boolean":
         return F.when(t == "BOOLEAN", F.try_variant_get(v, path, "boolean"))
     if kind == "timestamp_millis":
-        return F.when(integer, F.timestamp_millis(F.try_variant_get(v, path, "bigint")))
+        millis = F.try_variant_get(v, path, "bigint")
+        return F.when(integer & millis.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(millis))
     if kind == "array<string>":
         elements = F.try_variant_get(v, path, "array<variant>")
         return F.when(t.startswith("ARRAY"), F.transform(

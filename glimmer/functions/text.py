@@ -68,13 +68,13 @@ def strip_html(c: Column | str, separator: str = "") -> Column:
     """Remove script/style blocks, comments and tags, then decode entities.
 
     Remaining text nodes are joined with ``separator`` (none by default, so
-    "end.<br />Next" becomes "end.Next").  Numeric entities and &quot;
-    &copy; &middot; &lt; &gt; are decoded, then &amp; once.
+    "end.<br />Next" becomes "end.Next").  &quot; &copy; &middot; &lt; and
+    &gt; are decoded first, then numeric entities, then &amp; once.
     """
     out = F.regexp_replace(text_or_empty(c), MARKUP_PATTERN, separator)
-    out = decode_numeric_entities(out)
     for entity, char in NAMED_ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(char))
+    out = decode_numeric_entities(out)
     return F.replace(out, F.lit("&amp;"), F.lit("&"))
 
 

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from glimmer.functions.exprs import let, literal_array
 from glimmer.defaults import ASPECT_KEYWORDS, NO_ASPECT, OTHER_TAG_GROUP, TAG_GROUP_RULES
 
-# Rule tables beyond this size are a data error, not configuration.
-MAX_RULES = 10_000
-
 Rules = Sequence[tuple[str, Sequence[str]]]
 
 
@@ -28,8 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def keyword_hits(text: Column, keywords: Sequence[str]) -> Column:
     """How many distinct keywords occur in ``text`` as substrings."""
-    kws = literal_array(dict.fromkeys(keywords))
-    return F.size(F.filter(kws, lambda k: F.instr(text, k) > 0))
+    return sum((text.contains(k).cast("int") for k in dict.fromkeys(keywords)), F.lit(0))
 
 
 def _pick_best(scores: Column, names: Sequence[str]) -> Column:
@@ -84,12 +80,10 @@ def map_tag_group(df: DataFrame, rules: Rules = TAG_GROUP_RULES, column: str = "
 
 
 def load_category_rules(rules: DataFrame) -> list[tuple[int, str, str]]:
-    """Read the ordered (rule_no, pattern, category) rules, checking their size."""
+    """Read the ordered (rule_no, pattern, category) rules."""
     rows = (rules.select("rule_no", "pattern", "category")
             .dropna(subset=["rule_no", "pattern", "category"])
-            .orderBy("rule_no").limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"category rule table has more than {MAX_RULES} rules")
+            .orderBy("rule_no").collect())
     return [(int(r.rule_no), r.pattern, r.category) for r in rows]
 
 

@@ -2,8 +2,7 @@
 
 The lexicon table (word, pos, polarity, subjectivity, intensity) is reduced
 per word to a mean polarity and, for adverbs (pos RB) with intensity other
-than 1, a mean intensifier factor.  That summary is checked to be small and
-shipped to every task inside one map literal, so scoring a review is a
+than 1, a mean intensifier factor.  That summary is shipped to every task inside one map literal, so scoring a review is a
 single projection over its own word array:
 
 - the text (null is empty) is lower-cased, the curly apostrophe read as
@@ -28,9 +27,6 @@ from glimmer.functions.exprs import let, sql_double, sql_string
 from glimmer.defaults import (EXCLAMATION_FACTOR, NEGATION_FACTOR, NEGATION_WORDS,
                               NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD)
 
-# Lexicons above this many distinct words should be joined, not inlined.
-MAX_LEXICON_WORDS = 20_000
-
 _WORD_RUN = r"[\p{L}\p{Nd}']+!?"
 
 
@@ -44,10 +40,8 @@ def summarize_lexicon(lexicon: DataFrame) -> DataFrame:
 
 
 def lexicon_entries(lexicon: DataFrame) -> list[tuple[str, float, float | None]]:
-    """The summarised lexicon as (word, p, f) tuples, checked to be small."""
-    rows = summarize_lexicon(lexicon).limit(MAX_LEXICON_WORDS + 1).collect()
-    if len(rows) > MAX_LEXICON_WORDS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_WORDS} words")
+    """The summarised lexicon as (word, p, f) tuples: a language's opinion words, whatever the number of reviews."""
+    rows = summarize_lexicon(lexicon).collect()
     return sorted((r.word, float(r.p), None if r.f is None else float(r.f)) for r in rows)
 
 
@@ -71,7 +65,8 @@ class Lexicon:
 
     def lookup(self, word: Column) -> Column:
         """The word's struct(p, f), or null when it is not in the lexicon."""
-        return F.try_element_at(self.map, word)
+        # Most words are not in it; a set test tells so without a search of the map.
+        return F.when(word.isin(self.words), F.try_element_at(self.map, word))
 
 
 def lexicon_map(lexicon: DataFrame) -> Lexicon:
@@ -107,9 +102,9 @@ def polarity(text: Column | str, lex: Lexicon) -> Column:
             modifies_next = x["i"]["f"].isNotNull() & nxt.isNotNull()
             intensified = prev["f"].isNotNull()
             factor = F.when(intensified, prev["f"]).otherwise(F.lit(1.0))
-            before = F.when(intensified, F.get(el, k - 2)["w"]).otherwise(F.get(el, k - 1)["w"])
+            negated = _neg(F.get(el, k - 1)["w"]) | (intensified & _neg(F.get(el, k - 2)["w"]))
             s = (x["i"]["p"] * factor
-                 * F.when(_neg(before), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
+                 * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
                  * F.when(x["b"], F.lit(EXCLAMATION_FACTOR)).otherwise(F.lit(1.0)))
             clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s))
             return F.when(x["i"].isNull() | modifies_next, F.lit(None).cast("double")).otherwise(clamped)

@@ -9,8 +9,6 @@ per job and input, so a rerun replaces the previous output.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ from glimmer.plans import labelling
 from glimmer.sources import files
 from glimmer.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 GROUP_REPORT_KEYS = ("category", "tag", "sentiment")
 
 
@@ -71,18 +67,13 @@ def _parsed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_review_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Parse raw lines in one pass; accepted rows and the quarantine land in one status-partitioned table."""
+    """Parse raw lines into a table of accepted reviews and a quarantine table of every other line."""
     out = settings.job_dir(spark, "ingest_review_lines", root)
     parsed = _parsed_lines(spark, root)
-    from glimmer.functions import json_fields
-    table = parsed.select(
-        F.when(F.col("_obj").isNotNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        "file_name", "line_no",
-        F.when(F.col("_obj").isNull(), F.col("line")).alias("line"),
-        *json_fields.review_fields(F.col("_obj")))
-    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(out)
-    return (spark.read.parquet(out).filter(F.col("status") == "accepted")
-            .select("file_name", "line_no", *json_fields.REVIEW_COLUMNS))
+    accepted = files.accepted_reviews(parsed)
+    accepted.write.mode("overwrite").parquet(out + "/accepted")
+    files.rejected_lines(parsed).write.mode("overwrite").parquet(out + "/rejected")
+    return spark.read.schema(accepted.schema).parquet(out + "/accepted")
 
 
 def review_line_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +103,7 @@ def reload_json_array_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_review_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Crawled reviews and parsed review drops as one table, duplicates kept; the total is logged."""
+    """Crawled reviews and parsed review drops as one table, duplicates kept; the total is written beside it."""
     from glimmer.functions import json_fields
     crawled = _t(spark, root, "reviews").select(F.lit("reviews").alias("source"), *json_fields.REVIEW_COLUMNS)
     dropped = files.accepted_reviews(_parsed_lines(spark, root), keep=()) \
@@ -121,8 +112,8 @@ def union_review_sources(spark: SparkSession, root: str) -> DataFrame:
     out = settings.job_dir(spark, "union_review_sources", root)
     total = Observation("merged")
     merged.observe(total, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(out)
-    log.info("merged review rows: %s", total.get["rows"])
-    return spark.read.parquet(out)
+    spark.createDataFrame([(total.get["rows"],)], "total_rows long").write.mode("overwrite").json(out + "-total")
+    return spark.read.schema(merged.schema).parquet(out)
 
 
 # ------------------------------------------------------------------ products
@@ -258,9 +249,10 @@ def build_analysis_table(spark: SparkSession, root: str) -> DataFrame:
 
 def _split(spark: SparkSession, root: str, job: str) -> DataFrame:
     out = settings.job_dir(spark, job, root)
-    files.write_by_category(_analysis(spark, root), out)
-    return (files.read_by_category(spark, out)
-            .groupBy("new_main_category", F.col("category_folder").alias("folder"))
+    rows = _analysis(spark, root)
+    folders = files.write_by_category(rows, out)
+    return (files.read_by_category(spark, out, folders, rows.schema)
+            .groupBy("new_main_category", "folder")
             .agg(F.count(F.lit(1)).alias("review_count")))
 
 
@@ -272,9 +264,8 @@ def split_reviews_by_category(spark: SparkSession, root: str) -> DataFrame:
 def resume_category_split(spark: SparkSession, root: str) -> DataFrame:
     """Rerun the per-category write into a folder a stopped run may have left.
 
-    The write replaces exactly the categories it writes (dynamic partition
-    overwrite) and a stopped run's files never became visible (staged until
-    job commit), so the folders end as one clean run leaves them.
+    Every category's folder is written anew, so the folders end as one clean
+    run leaves them.
     """
     return _split(spark, root, "resume_category_split")
 

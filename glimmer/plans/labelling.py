@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from glimmer.defaults import NO_ASPECT
 from glimmer.operators import classify, prepare, sentiment
-from glimmer.sources.tables import keep_small, spread
 
 ANALYSIS_COLUMNS = ("helpful_vote", "main_category", "parent_asin", "price", "product_name",
                     "rating", "sentiment", "tag", "text", "title", "user_id",
@@ -42,13 +41,13 @@ def joined_reviews(products: DataFrame, reviews: DataFrame,
                    extra_review_columns: Sequence[str] = ()) -> DataFrame:
     """Cleaned products joined to reviews, in the joined-table column order."""
     joined = prepare.join_reviews(prepare.clean_products(products),
-                                  spread(prepare.project_reviews(reviews, extra_review_columns)))
+                                  prepare.project_reviews(reviews, extra_review_columns))
     return joined.select(*prepare.JOINED_COLUMNS, *extra_review_columns)
 
 
 def tagged_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Joined reviews with their aspect tag (computed once per review, before the join)."""
-    tagged = classify.classify_aspect(spread(prepare.project_reviews(reviews)))
+    tagged = classify.classify_aspect(prepare.project_reviews(reviews))
     joined = prepare.join_reviews(prepare.clean_products(products), tagged)
     return joined.select(*prepare.JOINED_COLUMNS, "tag")
 
@@ -60,9 +59,9 @@ def label_reviews(reviews: DataFrame, lexicon: DataFrame,
     The free-tag grouping rules map the three aspect names onto themselves
     and 'other' onto the dropped group, so dropping 'other' is that step.
     """
-    projected = spread(prepare.project_reviews(reviews, extra_review_columns))
+    projected = prepare.project_reviews(reviews, extra_review_columns)
     tagged = classify.classify_aspect(projected).filter(F.col("tag") != NO_ASPECT)
-    return keep_small(sentiment.score_sentiment(tagged, lexicon), reviews)
+    return sentiment.score_sentiment(tagged, lexicon)
 
 
 def scored_reviews(products: DataFrame, reviews: DataFrame, lexicon: DataFrame) -> DataFrame:

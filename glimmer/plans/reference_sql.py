@@ -120,8 +120,8 @@ word_scores AS (
          WHEN f IS NOT NULL AND next_p IS NOT NULL THEN NULL
          ELSE greatest(-1.0, least(1.0,
               p * coalesce(prev_f, 1.0)
-                * CASE WHEN coalesce((CASE WHEN prev_f IS NOT NULL THEN prev2_w ELSE prev_w END) IN ('no', 'not', 'never')
-                                     OR ends_with(CASE WHEN prev_f IS NOT NULL THEN prev2_w ELSE prev_w END, 'n''t'), false)
+                * CASE WHEN coalesce(prev_w IN ('no', 'not', 'never') OR ends_with(prev_w, 'n''t'), false)
+                         OR prev_f IS NOT NULL AND coalesce(prev2_w IN ('no', 'not', 'never') OR ends_with(prev2_w, 'n''t'), false)
                        THEN -0.5 ELSE 1.0 END
                 * CASE WHEN b THEN 1.25 ELSE 1.0 END)) END AS s
   FROM ctx),

@@ -14,7 +14,6 @@ import hashlib
 import os
 import tempfile
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.glimmer.outputDir"
@@ -30,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A JSON object may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -110,10 +111,4 @@ def materialize(df):
     re-run of the whole job).
     """
     ensure_checkpoint_dir(df.sparkSession)
-    # Persist first so that writing the checkpoint files does not compute the
-    # plan a second time; the checkpointed copy replaces the cached one.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)

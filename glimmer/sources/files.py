@@ -57,7 +57,7 @@ def write_csv_report(df: DataFrame, path: str, files: int | None = 1) -> None:
             cols.append(F.col(field.name))
     out = df.select(*cols)
     out = out.repartition(files) if files else out
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    out.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
 
 
 def write_csv_by_group(df: DataFrame, path: str, keys: Sequence[str], order: Sequence,
@@ -73,7 +73,7 @@ def write_csv_by_group(df: DataFrame, path: str, keys: Sequence[str], order: Seq
            .sortWithinPartitions(slug_column, *order)
            .select(slug_column, *columns))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(slug_column).option("header", "true").csv(path))
+     .partitionBy(slug_column).option("header", "true").option("escape", '"').csv(path))
 
 
 # ---------------------------------------------------------------- raw lines
@@ -162,7 +162,8 @@ def shard_lines(lines: DataFrame, path: str, max_lines: int = 200_000,
                   .withColumn("shard", F.floor(F.col("_pos") / max_lines).cast("bigint")))
     (positioned.repartition("shard").sortWithinPartitions("shard", "_pos")
      .select("shard", F.col("line").alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").text(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", 0)
+     .partitionBy("shard").text(path))
     return (positioned.groupBy("shard")
             .agg(F.min("_pos").alias("first_line"), F.count(F.lit(1)).alias("line_count")))
 
@@ -190,8 +191,10 @@ def name_partition_files(spark: SparkSession, path: str, column: str, values: Se
         target = hpath(root, name.format(value))
         if fs.exists(target):
             raise FileExistsError(f"{target.toString()} already exists; write the folder afresh first")
-        if files:
-            fs.rename(files[0], target)
+        if len(files) != 1:
+            raise ValueError(f"{folder.toString()} holds {len(files)} files, not one")
+        if not fs.rename(files[0], target):
+            raise OSError(f"could not rename {files[0].toString()} to {target.toString()}")
         fs.delete(folder, True)
         names.append(name.format(value))
     return names
@@ -199,16 +202,16 @@ def name_partition_files(spark: SparkSession, path: str, column: str, values: Se
 
 # ---------------------------------------------------------------- JSON arrays
 
-def write_json_arrays(records: DataFrame, path: str, records_per_file: int = 50_000,
+def write_json_arrays(records: DataFrame, path: str, bytes_per_file: int = 4_000_000,
                       record_column: str = "record", key: Sequence[str] = ("file_name", "line_no")) -> None:
     """Write JSON records as files that each hold one JSON array.
 
-    Records are hash-bucketed into ceil(n / records_per_file) buckets; each
-    bucket becomes one array value and one file, so no file (and no task)
-    holds more than about ``records_per_file`` records.
+    Records are hash-bucketed by their total size; each bucket becomes one
+    array value and one file of about ``bytes_per_file``, well below the 16 MB
+    that a parsed value may take.
     """
-    n = records.count()
-    buckets = max(1, -(-n // records_per_file))
+    size = records.agg(F.sum(F.octet_length(record_column))).first()[0] or 0
+    buckets = size // bytes_per_file + 1
     bucketed = records.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
     arrays = (bucketed.groupBy("bucket")
               .agg(F.concat(F.lit("["), F.concat_ws(",", F.collect_list(record_column)), F.lit("]"))
@@ -220,30 +223,34 @@ def write_json_arrays(records: DataFrame, path: str, records_per_file: int = 50_
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array; one row per element, as VARIANT ``_obj``.
 
-    Each file is read whole by one task (files are bounded by the writer).
+    Each file is read whole by one task (files are bounded by the writer).  A
+    file that is not one JSON array fails the read.
     """
     files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    elements = files.select(F.explode(F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>"))
+    elements = files.select(F.explode(F.variant_get(F.parse_json("value"), "$", "array<variant>"))
                             .alias("_obj"))
     return elements.filter(F.schema_of_variant("_obj").startswith("OBJECT"))
 
 
 # ---------------------------------------------------------------- category split
 
-def write_by_category(df: DataFrame, path: str, key: str = "new_main_category",
-                      folder_column: str = "category_folder") -> None:
+def write_by_category(df: DataFrame, path: str, key: str = "new_main_category") -> list[str]:
     """One dataset per non-null category, in folders named by the category with '_' for spaces.
 
-    Rows keep the category column.  With dynamic partition overwrite only the
-    categories present in ``df`` are replaced; the others are untouched, and
-    a rerun after a stop replaces exactly what the stopped run was writing.
+    The rows are computed once; each category then replaces its own folder
+    with as many files as it needs, so a rerun after a stop repairs every
+    folder.  Returns the folder names.
     """
-    out = df.filter(F.col(key).isNotNull()).withColumn(folder_column, F.replace(F.col(key), F.lit(" "), F.lit("_")))
-    (out.repartition(folder_column).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(folder_column).parquet(path))
-
-
-def read_by_category(spark: SparkSession, path: str, folder_column: str = "category_folder") -> DataFrame:
-    """All category datasets back as one table, with the folder name as a column."""
-    return spark.read.parquet(path)
+    rows = materialize(df.filter(F.col(key).isNotNull()))
+    categories = [r[0] for r in rows.select(key).distinct().orderBy(key).collect()]
+    for category in categories:
+        rows.filter(F.col(key) == category).write.mode("overwrite").parquet(f"{path}/{category.replace(' ', '_')}")
+    return [c.replace(" ", "_") for c in categories]
+
+
+def read_by_category(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The named category datasets back as one table, with the folder name as ``folder``."""
+    if not folders:
+        return spark.createDataFrame([], schema).withColumn("folder", F.lit(None).cast("string"))
+    rows = spark.read.schema(schema).parquet(*(f"{path}/{f}" for f in folders))
+    return rows.withColumn("folder", F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1))

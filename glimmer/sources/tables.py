@@ -7,7 +7,6 @@ column pruning into the scan.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,43 +22,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, root, n) for n in names]
-
-
-def is_small_scan(df: DataFrame, min_partitions: int | None = None) -> bool:
-    """True when a batch input scans as fewer partitions than the cluster has cores."""
-    if df.isStreaming:
-        return False
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.rdd.getNumPartitions() < target
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over the cluster's cores before heavy per-row work.
-
-    A table stored as one small file scans as one task, and text scoring
-    over it would then run on a single core.  Such an input is repartitioned
-    round-robin and persisted (memory, spilling to disk): the persisted
-    relation also stops the optimizer from pushing filters on the scores
-    back below the repartition, onto the single scan task.  When the scan
-    already has enough partitions (always the case for large inputs) the
-    plan is returned unchanged, so big tables are never shuffled or cached
-    by this step.  A stream is repartitioned round-robin per micro-batch.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming:
-        return df.repartition(target)
-    if not is_small_scan(df, target):
-        return df
-    return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def keep_small(df: DataFrame, source: DataFrame) -> DataFrame:
-    """Persist ``df`` when it was derived from a small input (see ``spread``).
-
-    Identical plans share one cached copy, so reports that start from the
-    same labelled rows in one session label them once.  Derivations of large
-    inputs are left lazy.
-    """
-    if source.isStreaming or not is_small_scan(source):
-        return df
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -56,7 +56,7 @@ def test_json_array_round_trip(spark, tmp_path):
     records = parsed.filter(F.col("_obj").isNotNull()).select(
         "file_name", "line_no", F.to_json("_obj").alias("record"))
     out = str(tmp_path / "arrays")
-    files.write_json_arrays(records, out, records_per_file=1)
+    files.write_json_arrays(records, out, bytes_per_file=1)
     texts = [open(p, encoding="utf-8").read() for p in glob.glob(out + "/**/part-*", recursive=True)]
     assert 1 <= len(texts) <= 2 and all(t.startswith("[") and t.rstrip().endswith("]") for t in texts)
     assert any("café ✓" in t for t in texts)
@@ -73,21 +73,22 @@ def test_jsonl_round_trip_one_file(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
-def test_split_by_category_rerun_replaces_only_written_folders(spark, tmp_path):
+def test_split_by_category_rerun_repairs_folders(spark, tmp_path):
     out = str(tmp_path / "split")
     schema = "new_main_category string, v int"
     first = spark.createDataFrame([("Sun Protection", 1), ("Makeup", 2), ("Makeup", 3), (None, 4)], schema)
-    files.write_by_category(first, out)
-    folders = sorted(d for d in os.listdir(out) if not d.startswith(("_", ".")))
-    assert folders == ["category_folder=Makeup", "category_folder=Sun_Protection"]
-    # A stopped run leaves only staging files, which readers ignore.
-    os.makedirs(os.path.join(out, ".spark-staging-stopped", "category_folder=Makeup"))
-    open(os.path.join(out, ".spark-staging-stopped", "category_folder=Makeup", "part-x.parquet"), "w").close()
-    second = spark.createDataFrame([("Makeup", 5)], schema)
-    files.write_by_category(second, out)
-    back = files.read_by_category(spark, out)
-    got = sorted((r.new_main_category, r.v, r.category_folder) for r in back.collect())
-    assert got == [("Makeup", 5, "Makeup"), ("Sun Protection", 1, "Sun_Protection")]
+    assert files.write_by_category(first, out) == ["Makeup", "Sun_Protection"]
+    # a stopped run may leave a folder without its files
+    os.makedirs(os.path.join(out, "Makeup", "_temporary"), exist_ok=True)
+    for name in os.listdir(os.path.join(out, "Makeup")):
+        if name.endswith(".parquet"):
+            os.remove(os.path.join(out, "Makeup", name))
+    second = spark.createDataFrame([("Makeup", 5), ("Sun Protection", 6)], schema)
+    folders = files.write_by_category(second, out)
+    back = files.read_by_category(spark, out, folders, second.schema)
+    got = sorted((r.new_main_category, r.v, r.folder) for r in back.collect())
+    assert got == sorted((r[0], r[1], r[0].replace(" ", "_")) for r in second.collect() if r[0])
+
 
 
 def test_read_raw_lines(spark, tmp_path):
@@ -141,3 +142,28 @@ def test_read_jsonl_tolerant(spark, tmp_path):
     rows, rejects = files.read_jsonl_tolerant(spark, str(folder))
     assert sorted((r.line_no, r.rating, r.text) for r in rows.collect()) == [(0, 4.0, None), (2, None, "ok")]
     assert sorted((r.file_name, r.line_no) for r in rejects.collect()) == [("a.json", 1), ("a.json", 3)]
+
+
+def test_only_one_object_per_line_is_accepted(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    lines = ['{"rating":5}{"rating":4}', '{"rating":5},{"rating":4}', '{"rating":5,"rating":4}',
+             '{"rating":5,"timestamp":9223372036854775807}', "{}", "[]", "null", " "]
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_name string, line_no long, line string")
+    parsed = files.parse_review_lines(df)
+    assert sorted(r.line_no for r in files.rejected_lines(parsed).collect()) == [0, 1, 5, 6, 7]
+    got = {r.line_no: (r.rating, r.timestamp) for r in files.accepted_reviews(parsed).collect()}
+    assert got == {2: (4.0, None), 3: (5.0, None), 4: (None, None)}
+
+
+def test_large_json_arrays_reload_in_full(spark, tmp_path):
+    records = spark.range(20_000).selectExpr("string(id) AS file_name", "id AS line_no",
+                                             """concat('{"title":"', repeat('x', 3000), id, '"}') AS record""")
+    files.write_json_arrays(records, str(tmp_path / "arrays"))
+    assert files.read_json_arrays(spark, str(tmp_path / "arrays")).count() == 20_000
+
+
+def test_csv_quotes_are_doubled(spark, tmp_path):
+    import csv
+    files.write_csv_report(spark.createDataFrame([('a "b", c', 1)], "x string, n int"), str(tmp_path / "csv"))
+    part = next((tmp_path / "csv").glob("part-*.csv"))
+    assert list(csv.reader(part.open())) == [["x", "n"], ['a "b", c', "1"]]

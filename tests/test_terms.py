@@ -75,8 +75,11 @@ def brute_force_phrases(docs, stop, threshold=30.0, max_words=200):
             out[standard[w]] += c
         return out, standard
 
-    def part(k, n, x):
-        return math.log(max(x, 1e-10)) * k + math.log(max(1 - x, 1e-10)) * (n - k)
+    def ratio(both, c1, c2, n):
+        table = [[both, max(0, c1 - both)], [max(0, c2 - both), max(0, n - c1 - c2 + both)]]
+        total = sum(map(sum, table))
+        return 2 * sum(o * math.log(o * total / (sum(table[i]) * (table[0][j] + table[1][j])))
+                       for i in (0, 1) for j in (0, 1) if (o := table[i][j]))
 
     unigrams = Counter(w for d in docs for w in d if w not in stop)
     bigrams = Counter(f"{a} {b}" for d in docs for a, b in zip(d, d[1:]) if a not in stop and b not in stop)
@@ -89,13 +92,7 @@ def brute_force_phrases(docs, stop, threshold=30.0, max_words=200):
         a, b = phrase.split(" ")
         w1, w2 = standard[a], standard[b]
         c1, c2 = orig[w1], orig[w2]
-        if n <= c1 or n <= c2:
-            score = 0.0
-        else:
-            p, p1, p2 = c2 / n, c12 / c1, (c2 - c12) / (n - c1)
-            score = -2 * (part(c12, c1, p) + part(c2 - c12, n - c1, p)
-                          - part(c12, c1, p1) - part(c2 - c12, n - c1, p2))
-        if score > threshold:
+        if ratio(c12, c1, c2, n) > threshold:
             result[w1] -= c12
             result[w2] -= c12
             result[phrase] = c12

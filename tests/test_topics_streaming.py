@@ -27,7 +27,7 @@ def test_lda_recovers_planted_topics(spark):
     vocab = topics.vocabulary(docs)
     terms = topics.vocabulary_terms(vocab)
     assert [r.term_index for r in vocab.orderBy("term_index").collect()] == list(range(len(terms)))
-    model = topics.fit_lda(topics.count_vectors(docs, terms), k=2, max_iter=30, subsampling_rate=1.0)
+    model = topics.fit_lda(topics.count_vectors(docs, terms), k=2, max_iter=30)
     described = topics.describe(model, terms, n=3)
     assert len(described) == 2
     for t in described:
