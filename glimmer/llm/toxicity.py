@@ -71,13 +71,14 @@ class ToxicityModel:
 def train(texts: list[str], toxic: list[int], sigmas: float = 4.0, rounds: int = 300) -> ToxicityModel:
     """Fit the classifier; ``sigmas`` is how far from chance an n-gram's log-count ratio must be."""
     labels = np.array(toxic, bool)
-    blocks = list(_features(pa.array(texts, pa.string())))
-    row, feature = (np.concatenate(x) for x in zip(*blocks))
-    held = [np.bincount(feature[labels[row] == side], minlength=1 << BITS) + 1.0 for side in (True, False)]
-    ratio = np.log(held[0] / (labels.sum() + 2)) - np.log(held[1] / ((~labels).sum() + 2))
-    ratio[np.abs(ratio) < sigmas * np.sqrt(1 / held[0] + 1 / held[1])] = 0
-    used = ratio[feature] != 0
-    row, feature = row[used], feature[used]
+    column = pa.array(texts, pa.string())
+    held = np.ones((2, 1 << BITS))
+    for row, feature in _features(column):
+        for side in (0, 1):
+            held[side] += np.bincount(feature[labels[row] == side], minlength=1 << BITS)
+    ratio = np.log(held[1] / (labels.sum() + 2)) - np.log(held[0] / ((~labels).sum() + 2))
+    ratio[np.abs(ratio) < sigmas * np.sqrt((1 / held).sum(0))] = 0
+    row, feature = (np.concatenate(x) for x in zip(*_features(column, ratio != 0)))
     own, column = np.unique(feature, return_inverse=True)
     value, weight, bias = ratio[own][column], np.ones(len(own)) * 0.1, 0.0
     mean, square = np.zeros(len(own) + 1), np.zeros(len(own) + 1)
