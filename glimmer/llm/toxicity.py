@@ -95,18 +95,21 @@ def train(texts: list[str], toxic: list[int], sigmas: float = 4.0, rounds: int =
     return ToxicityModel(weights, float(bias))
 
 
-def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Train on at most ``TEXTS_PER_CLASS`` whole texts of each label, picked by a hash of the text.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
+    """Train on the whole texts of at most ``TEXTS_PER_CLASS`` documents of each label, picked by a hash of the id.
 
-    Rows without text or label are left out.  If a label has none, the model
-    scores every text 0.
+    Documents without text, id or label are left out.  If a label has none,
+    the model scores every text 0.
     """
-    text = F.col(text_column).cast("string")
-    rows = labelled.where(text.isNotNull()).select(text.alias("text"), F.col(label_column).cast("int").alias("toxic"))
-    sides = [rows.where(F.col("toxic") == side).orderBy(F.xxhash64("text")).limit(TEXTS_PER_CLASS).toArrow() for side in (0, 1)]
-    if not all(len(s) for s in sides):
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text IS NOT NULL")
+    known = texts.select("id").join(labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")), "id")
+    first, second = (known.where(F.col("toxic") == side).orderBy(F.xxhash64("id"), "id").limit(TEXTS_PER_CLASS) for side in (0, 1))
+    # The picked ids are few by that limit, so the texts need no shuffle.
+    rows = texts.join(F.broadcast(first.union(second).distinct()), "id").orderBy("id", "text").select("text", "toxic").toArrow()
+    toxic = rows.column("toxic").to_pylist()
+    if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(1 << BITS), -30.0)
-    return train([x for s in sides for x in s.column("text").to_pylist()], [side for side, s in enumerate(sides) for _ in range(len(s))])
+    return train(rows.column("text").to_pylist(), toxic)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -133,5 +136,5 @@ def document_toxicity(spark: SparkSession, table_root: str) -> DataFrame:
     """A toxicity score for every document; a fixed fifth of them is held out from training."""
     docs = read_table(spark, table_root, "documents").select("doc_id", "text").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     labels = read_table(spark, table_root, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where("NOT held_out").join(labels, "doc_id"))
+    model = fit_toxicity(docs.where("NOT held_out"), labels)
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
