@@ -15,6 +15,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from glimmer.llm.graph import saved
 from glimmer.sources.tables import read_table
 
-#: No byte-level BPE token spans a visible character and white space after it.
-_CUT = re.compile(r"(?<=[^\s\x00-\x20\x7f-\xa0])(?=[ \n])")
+#: White space by the Unicode property, which the tokenizers' own split rule goes by.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space and the visible run after it: no byte-level BPE token goes on from a visible character to white space.
+_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: The split rule of the byte-level BPE tokenizers that this module speeds up.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task remembers.
@@ -49,29 +52,38 @@ def _fast_words(settings: dict) -> Callable[[str], list[int]] | None:
     return tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+@lru_cache(maxsize=1)
 def token_encoder(tokenizer: str) -> Callable[[str], bytes]:
-    """A function from a text to its token ids (unsigned 32-bit) under a tokenizer's JSON settings."""
+    """A function from a text to its token ids (unsigned 32-bit) under a tokenizer's JSON settings.
+
+    A Python worker keeps it, with the words it remembers, for its next tasks.
+    """
     from tokenizers import Tokenizer
 
     whole, settings = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
+    plain = lambda text: array("I", whole.encode(text, add_special_tokens=False).ids).tobytes()
     fast = _fast_words(settings)
     if not fast:
-        return lambda text: array("I", whole.encode(text, add_special_tokens=False).ids).tobytes()
+        return plain
     special = [t["content"] for t in settings.get("added_tokens", [])]
     known: dict[str, bytes] = {}
 
     def ids(word: str) -> bytes:
-        # special tokens, and letters that Unicode versions may disagree on, take the tokenizer itself
-        plain = (word.isascii() or max(word) < "ɐ") and not any(s in word for s in special)
-        found = array("I", fast(word) if plain else whole.encode(word, add_special_tokens=False).ids).tobytes()
+        # letters that Unicode versions may disagree on take the tokenizer itself
+        found = array("I", fast(word)).tobytes() if word.isascii() or max(word) < "ɐ" else plain(word)
         if len(known) >= _REMEMBERED:
             known.clear()
         if len(word) <= 40:
             known[word] = found
         return found
 
+    def encode(text: str) -> bytes:
+        if any(s in text for s in special):
+            return plain(text)
+        return b"".join([get(word) or ids(word) for word in _WORD.findall(text)])
+
     get = known.get
-    return lambda text: b"".join([get(word) or ids(word) for word in _CUT.split(text)]) if text else b""
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
