@@ -20,8 +20,9 @@ from glimmer.sources.tables import read_table
 
 #: Bytes of a window when texts are labelled, and windows labelled together.
 WINDOW, TOGETHER = 128, 2048
-#: Texts of each language to learn from, and the characters taken of each.
-TEXTS_PER_LANGUAGE, TRAINING_CHARS = 400, 400
+#: Texts of each language to learn from, the hash buckets they are drawn from in
+#: equal numbers, and the characters taken of each.
+TEXTS_PER_LANGUAGE, BUCKETS, TRAINING_CHARS = 400, 50, 400
 
 _LETTER = np.zeros(256, np.float32)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
@@ -166,7 +167,8 @@ def train(texts: list[str], labels: list[str], hidden: int = 8, steps: int = 400
 def fit_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageModel | None:
     """Train on a bounded sample: ``TEXTS_PER_LANGUAGE`` texts of each language, ``TRAINING_CHARS`` characters from within each.
 
-    Rows without text or language are left out; without any others the
+    The sample is drawn by hash bucket, so no task sees all texts of a
+    language, and copies of one text take few places.  Rows without text or language are left out; without any others the
     result is None.
     """
     text = F.col(text_column).cast("string")
@@ -175,7 +177,8 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
     rows = (
         labelled.where(text.isNotNull() & F.col(language_column).isNotNull() & text.rlike(r"\p{L}"))
         .select(F.col(language_column).cast("string").alias("lang"), piece.alias("piece"), mixed.alias("order"))
-        .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece"))).where(F.col("n") <= TEXTS_PER_LANGUAGE)
+        .withColumn("n", F.row_number().over(Window.partitionBy("lang", F.pmod("order", F.lit(BUCKETS))).orderBy("order", "piece")))
+        .where(F.col("n") <= TEXTS_PER_LANGUAGE // BUCKETS)
         .select("lang", "piece").orderBy("lang", "piece").collect()
     )
     return train([r.piece for r in rows], [r.lang for r in rows]) if rows else None
