@@ -2,8 +2,8 @@
 
 Every passage of every document is a query against an inverted index of the
 items.  Block-max WAND skips items that cannot reach the threshold and still
-finds all that do.  An item counts as leaked where its question and its
-answer both occur in the passage for the most part.
+finds all that do.  An item counts as leaked where most of it occurs in the
+passage, and of a question with an answer, most of each.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ K1, B = 1.2, 0.75
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
-    """An item's question and its answer: what follows the last question mark, else the last sentence."""
-    ends = [m.end() for m in re.finditer(r"\?\s+(?=\S)", text)] or [m.end() for m in re.finditer(r"[.!]\s+(?=\S)", text)]
+    """An item's question and its answer, which follows the last question mark; an item without one is a whole."""
+    ends = [m.end() for m in re.finditer(r"\?(?:\s+|$)", text)]
     return (text[: ends[-1]], text[ends[-1] :]) if ends else (text, "")
 
 
@@ -165,7 +165,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, floor: float = 0.6, overlap: f
     passage, which begins at ``first_word``.  ``score`` is the share of the
     item's own BM25 score that the passage reaches; it is at least ``floor``.
     ``overlap`` is the share of the question's and of the answer's three-word
-    runs that must occur.
+    runs that must occur.  An item without an answer is held against it as a
+    whole, and its ``answer_overlap`` is 1.
 
     Null and empty texts hold nothing and leak nothing.  Equal items are each
     reported.  Repeated rows each report their leaks.  Other columns are
