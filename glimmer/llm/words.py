@@ -107,6 +107,17 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each run of ``width`` words, at the same cost for every width; none if there are fewer."""
+    n = len(words)
+    if n < width:
+        return np.zeros(0, np.uint64)
+    up, down = (_UP, _DOWN) if n <= len(_UP) else (_powers(_BASE, n), _powers(_INVERSE, n))
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(words * up[:n], out=total[1:])
+    return mix((total[width:] - total[:-width]) * down[: n - width + 1])
+
+
 def row_blocks(starts: np.ndarray, size: int = 4 * BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Cut the rows into runs of about ``size`` bytes, one row at least."""
     lo, rows = 0, len(starts) - 1
