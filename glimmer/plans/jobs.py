@@ -41,9 +41,7 @@ def _written_csv(df: DataFrame, path: str) -> DataFrame:
 
 
 def _analysis(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return labelling.analysis_table(_t(spark, root, "products"), _t(spark, root, "reviews"),
-                                    _t(spark, root, "lexicon"), _t(spark, root, "category_rules"),
-                                    extra_review_columns=extra)
+    return labelling.stored_analysis(spark, root).select(*labelling.ANALYSIS_COLUMNS, *extra)
 
 
 def _as_category(df: DataFrame) -> DataFrame:
@@ -241,10 +239,8 @@ def labelling_funnel(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ analysis table
 
 def build_analysis_table(spark: SparkSession, root: str) -> DataFrame:
-    """The whole labelling job; the analysis table is written (overwritten on rerun) and read back."""
-    out = settings.job_dir(spark, "build_analysis_table", root)
-    _analysis(spark, root).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*labelling.ANALYSIS_COLUMNS)
+    """The whole labelling job, run anew; reports of the same application read the table it writes."""
+    return labelling.stored_analysis(spark, root, renew=True).select(*labelling.ANALYSIS_COLUMNS)
 
 
 def _split(spark: SparkSession, root: str, job: str) -> DataFrame:

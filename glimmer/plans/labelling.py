@@ -19,11 +19,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glimmer import settings
 from glimmer.defaults import NO_ASPECT
 from glimmer.operators import classify, prepare, sentiment
+from glimmer.sources import commits
+from glimmer.sources.tables import read_tables, table_path
 
 ANALYSIS_COLUMNS = ("helpful_vote", "main_category", "parent_asin", "price", "product_name",
                     "rating", "sentiment", "tag", "text", "title", "user_id",
@@ -52,16 +55,24 @@ def tagged_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
     return joined.select(*prepare.JOINED_COLUMNS, "tag")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores if their files give fewer tasks than that; else as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def label_reviews(reviews: DataFrame, lexicon: DataFrame,
                   extra_review_columns: Sequence[str] = ()) -> DataFrame:
     """Review-side labelling: aspect tag, 'other' dropped, sentiment.
 
     The free-tag grouping rules map the three aspect names onto themselves
     and 'other' onto the dropped group, so dropping 'other' is that step.
+    The tag comes out of ``inline``, so that it is computed once and the
+    filter on it stays behind the dealing out of rows.
     """
-    projected = prepare.project_reviews(reviews, extra_review_columns)
-    tagged = classify.classify_aspect(projected).filter(F.col("tag") != NO_ASPECT)
-    return sentiment.score_sentiment(tagged, lexicon)
+    projected = spread(prepare.project_reviews(reviews, extra_review_columns))
+    tagged = projected.select("*", F.inline(F.array(F.struct(classify.aspect("text").alias("tag")))))
+    return sentiment.score_sentiment(tagged.filter(F.col("tag") != NO_ASPECT), lexicon)
 
 
 def scored_reviews(products: DataFrame, reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -91,3 +102,19 @@ def aspect_category_rows(products: DataFrame, reviews: DataFrame,
     tagged = classify.classify_aspect(prepare.project_reviews(reviews)).filter(F.col("tag") != NO_ASPECT)
     return prepare.join_reviews(products_c.select("parent_asin", "new_main_category"),
                                 tagged.select("parent_asin", "tag"))
+
+
+def stored_analysis(spark: SparkSession, root: str, renew: bool = False) -> DataFrame:
+    """The analysis table of the tables in ``root``, with timestamps, labelled once for all reports.
+
+    It is written when first asked for in an application, and again when an
+    input table's files have changed or ``renew`` is set.
+    """
+    names = ("products", "reviews", "lexicon", "category_rules")
+    state = "|".join(commits.fingerprint(spark, table_path(root, name)) for name in names)
+    base = settings.job_dir(spark, "analysis", root, variant=f"{spark.sparkContext.applicationId}|{state}")
+    if renew or not commits.latest(spark, base):
+        folder = commits.new_folder(spark, base)
+        analysis_table(*read_tables(spark, root, *names), extra_review_columns=("timestamp",)).write.parquet(folder)
+        commits.commit(spark, folder)
+    return spark.read.parquet(commits.latest(spark, base))
