@@ -16,11 +16,10 @@ from glimmer import defaults, settings
 from glimmer.defaults import GROUP_KEYS
 from glimmer.functions import text
 from glimmer.operators import aggregates, classify, prepare, quality, terms
-from glimmer.plans import labelling
+from glimmer.plans import labelling, reports
+from glimmer.plans.reports import as_category
 from glimmer.sources import files
-from glimmer.sources.tables import read_table
-
-GROUP_REPORT_KEYS = ("category", "tag", "sentiment")
+from glimmer.sources.tables import read_table, read_tables
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,10 +43,6 @@ def _analysis(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> Da
     return labelling.stored_analysis(spark, root).select(*labelling.ANALYSIS_COLUMNS, *extra)
 
 
-def _as_category(df: DataFrame) -> DataFrame:
-    return df.withColumnRenamed("new_main_category", "category")
-
-
 # ------------------------------------------------------------------ raw lines
 
 def shard_review_lines(spark: SparkSession, root: str, max_lines: int = 200_000) -> DataFrame:
@@ -270,12 +265,12 @@ def aspect_counts_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Reviews per category and aspect, without the lexicon."""
     rows = labelling.aspect_category_rows(_t(spark, root, "products"), _t(spark, root, "reviews"),
                                           _t(spark, root, "category_rules"))
-    return _as_category(aggregates.group_counts(rows, ["new_main_category", "tag"]))
+    return as_category(aggregates.group_counts(rows, ["new_main_category", "tag"]))
 
 
 def group_review_counts(spark: SparkSession, root: str) -> DataFrame:
     """Reviews per category, aspect and sentiment group."""
-    return _as_category(aggregates.group_counts(_analysis(spark, root), GROUP_KEYS))
+    return reports.group_counts(_analysis(spark, root))
 
 
 def distinct_review_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -359,7 +354,7 @@ def top_helpful_reviews_per_group(spark: SparkSession, root: str, k: int = 3) ->
 def approx_distinct_reviewers_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct reviewers per group (HyperLogLog++, 1% relative standard error)."""
     a = _analysis(spark, root)
-    return _as_category(a.groupBy(*GROUP_KEYS).agg(
+    return as_category(a.groupBy(*GROUP_KEYS).agg(
         F.approx_count_distinct("user_id", rsd=0.01).alias("distinct_reviewers")))
 
 
@@ -367,8 +362,8 @@ def approx_polarity_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated polarity quartiles per group."""
     a = _analysis(spark, root)
     q = F.percentile_approx("polarity", [0.25, 0.5, 0.75], 10_000)
-    return _as_category(a.groupBy(*GROUP_KEYS).agg(q.alias("_q"))).select(
-        *GROUP_REPORT_KEYS, F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
+    return as_category(a.groupBy(*GROUP_KEYS).agg(q.alias("_q"))).select(
+        *reports.REPORT_KEYS, F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p75"))
 
 
@@ -409,72 +404,48 @@ def group_slugs(spark: SparkSession, root: str) -> DataFrame:
                          text.group_slug(*GROUP_KEYS, strict=True).alias("slug_strict"))
 
 
-def _tfidf_docs(a: DataFrame, keys, stop_words) -> DataFrame:
-    return a.select(*keys, text.letter_terms(text.clean_text("text", stop_words)).alias("tokens"))
-
-
-def _group_tfidf(spark: SparkSession, root: str, keys, max_terms: int, stop_words) -> DataFrame:
-    a = _analysis(spark, root)
-    if "rating" in keys:
-        a = a.filter(F.col("rating").isNotNull()).withColumn("rating", F.col("rating").cast("int"))
-    return terms.tfidf_scores(_tfidf_docs(a, keys, stop_words), keys, max_terms)
-
-
 def tfidf_terms_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Top-20 TF-IDF terms of every group; one term,score CSV per group, best first."""
-    scores = _group_tfidf(spark, root, list(GROUP_KEYS), defaults.TFIDF_TERMS, defaults.LONG_STOP_WORDS)
-    scores = settings.materialize(scores.select(*GROUP_KEYS, "term", "score", F.col("rank").cast("int")))
+    docs = settings.materialize(reports.term_docs(_analysis(spark, root), GROUP_KEYS))
+    scores = settings.materialize(reports.group_terms(docs))
     out = settings.job_dir(spark, "tfidf_terms_by_group", root)
     files.write_csv_by_group(scores, out, GROUP_KEYS, ["rank"], ["term", "score"])
     slugs = [r.group for r in scores.select(text.group_slug(*GROUP_KEYS).alias("group")).distinct().collect()]
     files.name_partition_files(spark, out, "group", slugs, "{}_tfidf.csv")
-    return _as_category(scores)
+    return as_category(scores)
 
 
 def tfidf_group_summary(spark: SparkSession, root: str) -> DataFrame:
     """Review count and five best TF-IDF terms per group; written as one CSV."""
-    keys = list(GROUP_KEYS)
-    docs = settings.materialize(_tfidf_docs(_analysis(spark, root), keys, defaults.LONG_STOP_WORDS))
-    scores = terms.tfidf_scores(docs, keys, defaults.TFIDF_TERMS, materialize_docs=False)
-    summary = _as_category(terms.summarize_terms(aggregates.group_counts(docs, keys), scores, keys))
-    summary = summary.select(*GROUP_REPORT_KEYS, "review_count", "top_terms")
-    return _written_csv(summary, settings.job_dir(spark, "tfidf_group_summary", root))
+    docs = settings.materialize(reports.term_docs(_analysis(spark, root), GROUP_KEYS))
+    return _written_csv(as_category(reports.term_summary(docs, GROUP_KEYS)), settings.job_dir(spark, "tfidf_group_summary", root))
 
 
 def tfidf_summary_by_rating(spark: SparkSession, root: str) -> DataFrame:
     """tfidf_group_summary with the integer star rating as a fourth key; written as one CSV."""
-    keys = ["new_main_category", "rating", "tag", "sentiment"]
-    a = (_analysis(spark, root).filter(F.col("rating").isNotNull())
-         .withColumn("rating", F.col("rating").cast("int")))
-    docs = settings.materialize(_tfidf_docs(a, keys, defaults.LONG_STOP_WORDS))
-    scores = terms.tfidf_scores(docs, keys, defaults.TFIDF_TERMS, materialize_docs=False)
-    summary = terms.summarize_terms(aggregates.group_counts(docs, keys), scores, keys)
-    summary = summary.select(*keys, "review_count", "top_terms")
-    return _written_csv(summary, settings.job_dir(spark, "tfidf_summary_by_rating", root))
+    rated = reports.with_star_rating(_analysis(spark, root))
+    docs = settings.materialize(reports.term_docs(rated, reports.RATING_KEYS))
+    return _written_csv(reports.term_summary(docs, reports.RATING_KEYS), settings.job_dir(spark, "tfidf_summary_by_rating", root))
 
 
 def tfidf_cloud_weights(spark: SparkSession, root: str) -> DataFrame:
     """Top-100 TF-IDF terms per group (short stop list) with weights relative to the best term."""
-    scores = _group_tfidf(spark, root, list(GROUP_KEYS), defaults.TFIDF_CLOUD_TERMS, defaults.SHORT_STOP_WORDS)
+    docs = reports.term_docs(_analysis(spark, root), GROUP_KEYS, defaults.SHORT_STOP_WORDS)
+    scores = terms.tfidf_scores(docs, list(GROUP_KEYS), defaults.TFIDF_CLOUD_TERMS)
     weighted = terms.relative_weights(scores, GROUP_KEYS, "score")
-    return _as_category(weighted.select(*GROUP_KEYS, "term", "score", "weight"))
+    return as_category(weighted.select(*GROUP_KEYS, "term", "score", "weight"))
 
 
 def tfidf_terms_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Top-20 TF-IDF terms of every product's analysis reviews."""
-    a = _analysis(spark, root)
-    scores = terms.tfidf_scores(_tfidf_docs(a, ["parent_asin"], defaults.LONG_STOP_WORDS),
-                                ["parent_asin"], defaults.TFIDF_TERMS)
+    docs = reports.term_docs(_analysis(spark, root), ["parent_asin"])
+    scores = terms.tfidf_scores(docs, ["parent_asin"], defaults.TFIDF_TERMS)
     return scores.select("parent_asin", "term", "score", F.col("rank").cast("int"))
 
 
 def word_cloud_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """The 200 most frequent words of each group with plural folding and relative weights."""
-    a = _analysis(spark, root)
-    docs = a.select(*GROUP_KEYS, text.cloud_words(text.strip_html("text"), defaults.ENGLISH_STOP_WORDS)
-                    .alias("words"))
-    freq = terms.word_frequencies(docs, list(GROUP_KEYS), defaults.CLOUD_WORDS)
-    return _as_category(freq.select(*GROUP_KEYS, "term", "count", "weight"))
+    return reports.cloud_frequencies(_analysis(spark, root))
 
 
 def word_cloud_phrases(spark: SparkSession, root: str) -> DataFrame:
@@ -482,14 +453,12 @@ def word_cloud_phrases(spark: SparkSession, root: str) -> DataFrame:
     a = _analysis(spark, root)
     docs = a.select(*GROUP_KEYS, text.cloud_words(text.strip_html("text")).alias("words"))
     cloud = terms.word_cloud_phrases(docs, list(GROUP_KEYS), defaults.ENGLISH_STOP_WORDS)
-    return _as_category(cloud.select(*GROUP_KEYS, "term", "count", "weight", "is_phrase"))
+    return as_category(cloud.select(*GROUP_KEYS, "term", "count", "weight", "is_phrase"))
 
 
 def word_cloud_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every group with its review count and word-cloud file name; written as CSV."""
-    manifest = _as_category(terms.cloud_manifest(_analysis(spark, root), GROUP_KEYS))
-    manifest = manifest.select(*GROUP_REPORT_KEYS, "review_count", "wordcloud_file")
-    return _written_csv(manifest, settings.job_dir(spark, "word_cloud_manifest", root))
+    return _written_csv(reports.cloud_manifest(_analysis(spark, root)), settings.job_dir(spark, "word_cloud_manifest", root))
 
 
 def approx_top_words_by_category(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -504,3 +473,14 @@ def approx_top_words_by_category(spark: SparkSession, root: str, k: int = 20) ->
               .groupBy("category", "term").agg(F.count(F.lit(1)).alias("estimated_count")))
     top = aggregates.top_k_per_group(counts, ["category"], [F.desc("estimated_count"), F.asc("term")], k)
     return top.select("category", "term", "estimated_count")
+
+
+# ------------------------------------------------------------------ releases
+
+def publish_review_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Label all reviews and publish the analysis table and every standard report as one release; rows of each."""
+    base = settings.job_dir(spark, "publish_review_reports", root)
+    analysis = labelling.analysis_table(*read_tables(spark, root, "products", "reviews", "lexicon", "category_rules"))
+    reports.publish(spark, base, analysis)
+    counts = [df.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count")) for name, df in reports.read_release(spark, base).items()]
+    return settings.materialize(aggregates.merge_datasets(*counts))

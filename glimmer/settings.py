@@ -10,11 +10,13 @@ a private temporary folder, created once per session.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.glimmer.outputDir"
 
@@ -102,13 +104,39 @@ def job_dir(spark: SparkSession, job: str, source: str, variant: str = "") -> st
     return f"{work_root(spark)}/{job}/{tag}"
 
 
-def materialize(df):
-    """Checkpoint a DataFrame that several branches of a job read.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a DataFrame that several steps of a job read, and go on from there.
 
-    The rows are written once to the session's reliable checkpoint folder
-    and later branches read them back, so the work that produced them runs
-    once and its lineage is cut (an executor loss costs a re-read, not a
-    re-run of the whole job).
+    The rows are computed once and kept as Parquet in the session's reliable
+    checkpoint folder, so an executor loss costs a re-read, and the optimizer
+    knows their true size.  The copy is removed when the application ends.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = f"{df.sparkSession.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    _Copies.of(df.sparkSession).folders.append(folder)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+class _Copies:
+    """The folders that ``materialize`` made in this process, removed at its end."""
+
+    current: _Copies | None = None
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path, self.conf, self.folders = spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration(), []
+        atexit.register(self.remove)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> _Copies:
+        if cls.current is None:
+            cls.current = cls(spark)
+        return cls.current
+
+    def remove(self) -> None:
+        for folder in self.folders:
+            try:
+                path = self.path(folder)
+                path.getFileSystem(self.conf).delete(path, True)
+            except Exception:  # the session's JVM is gone; the folder stays for the checkpoint folder's own expiry
+                return

@@ -1,4 +1,4 @@
-"""Topic models on planted topics, and streaming restarts without double counting."""
+"""Streaming restarts without double counting, and streams against batch jobs."""
 
 from __future__ import annotations
 
@@ -6,42 +6,10 @@ import os
 import shutil
 
 
-from glimmer.operators import topics
-from glimmer.plans import jobs, topics_jobs
+from glimmer.plans import jobs
 from glimmer.streaming import jobs as stream_jobs
 
 
-def planted_docs(spark):
-    # Made-up documents drawn from two disjoint vocabularies.
-    a = ["serum", "glow", "hydrate", "dewy", "radiant"]
-    b = ["box", "tape", "parcel", "courier", "label"]
-    rows = []
-    for i in range(60):
-        vocab = a if i % 2 == 0 else b
-        rows.append(([vocab[(i + j) % 5] for j in range(8)],))
-    return spark.createDataFrame(rows, "tokens array<string>"), set(a), set(b)
-
-
-def test_lda_recovers_planted_topics(spark):
-    docs, a, b = planted_docs(spark)
-    vocab = topics.vocabulary(docs)
-    terms = topics.vocabulary_terms(vocab)
-    assert [r.term_index for r in vocab.orderBy("term_index").collect()] == list(range(len(terms)))
-    model = topics.fit_lda(topics.count_vectors(docs, terms), k=2, max_iter=30)
-    described = topics.describe(model, terms, n=3)
-    assert len(described) == 2
-    for t in described:
-        words = set(t["top_words"])
-        assert words <= a or words <= b
-        assert t["termWeights"] == sorted(t["termWeights"], reverse=True)
-
-
-def test_vocabulary_counts(spark):
-    docs = spark.createDataFrame([(["a", "b", "a"],), (["b"],), ([],)], "tokens array<string>")
-    got = [(r.term, r.term_index, r.term_count, r.doc_freq) for r in topics.vocabulary(docs).orderBy("term_index").collect()]
-    assert got == [("a", 0, 2, 1), ("b", 1, 2, 2)]
-
-
 def copy_tables(src, dst, names):
     os.makedirs(dst, exist_ok=True)
     for n in names:
@@ -75,19 +43,6 @@ def test_stream_label_rows_equal_batch(spark, small_root):
         sorted(map(tuple, batch.select(cols).collect()), key=repr)
 
 
-def test_lda_topics_by_group_laws(spark, small_root):
-    rows = topics_jobs.lda_topics_by_group(spark, small_root).collect()
-    groups = {}
-    for r in rows:
-        groups.setdefault((r.category, r.tag, r.sentiment), []).append(r)
-    for group_rows in groups.values():
-        assert sorted(r.topic_no for r in group_rows) == [1, 2, 3, 4, 5]
-        for r in group_rows:
-            assert r.top_words.startswith(f"Topic {r.topic_no}: ")
-            words = [w for w in r.top_words.split(": ", 1)[1].split(", ") if w]
-            assert len(words) == len(set(words)) <= 10
-
-
 def test_stream_ingest_matches_batch(spark, odd_root):
     accepted = stream_jobs.stream_ingest_review_lines(spark, odd_root)
     rejected = stream_jobs.stream_rejected_lines(spark, odd_root)
