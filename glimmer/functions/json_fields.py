@@ -46,14 +46,15 @@ def strip_ascii_space(c: Column) -> Column:
 def parse_object(line: Column) -> Column:
     """VARIANT of the line if it is exactly one JSON object, else null.
 
-    The parser stops after the first value, so the line is parsed as the
-    first of two array elements: whatever else it holds then shows up as
-    further elements or as an error.
+    The parser stops at the end of the first value, whatever follows.  So the
+    line is parsed as the first of two array elements, and the second is the
+    line's own checksum: a line that ends the array early does not hold it.
     """
     body = strip_ascii_space(line)
-    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    first, second, third = (F.try_variant_get(parsed, f"$[{i}]", "variant") for i in range(3))
-    is_object = (body.startswith("{") & body.endswith("}") & second.isNotNull() & third.isNull()
+    checksum = F.xxhash64(body)
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), checksum.cast("string"), F.lit("]")))
+    first, third = (F.try_variant_get(parsed, f"$[{i}]", "variant") for i in (0, 2))
+    is_object = (body.startswith("{") & (F.try_variant_get(parsed, "$[1]", "bigint") == checksum) & third.isNull()
                  & F.schema_of_variant(first).startswith("OBJECT"))
     return F.when(is_object, first)
 

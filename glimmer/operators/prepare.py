@@ -26,7 +26,7 @@ PLAIN_PRICE = r"^[0-9]+(\.[0-9]+)?$"
 
 
 def repair_key(df: DataFrame, name: str = "parent_asin",
-               aliases: Sequence[str] = ("parent_asin_alt",)) -> DataFrame:
+               aliases: Sequence[str] = ("parent_asin_alt", "parent Asin")) -> DataFrame:
     """Fill a null key from drifted spellings of the same field, then drop them."""
     present = [a for a in aliases if a in df.columns]
     if not present:

@@ -461,6 +461,15 @@ def word_cloud_manifest(spark: SparkSession, root: str) -> DataFrame:
     return _written_csv(reports.cloud_manifest(_analysis(spark, root)), settings.job_dir(spark, "word_cloud_manifest", root))
 
 
+def contrast_terms_by_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """The words that set negative reviews apart from positive ones, per category and aspect."""
+    told = _analysis(spark, root).filter(F.col("sentiment") != "neutral")
+    docs = reports.term_docs(told, ["new_main_category", "tag", "sentiment"])
+    scores = terms.contrast_terms(docs.withColumn("marked", F.col("sentiment") == "negative"), ["new_main_category", "tag"])
+    return as_category(scores).select("category", "tag", "term", F.col("marked_docs").alias("negative_reviews"),
+                                      F.col("other_docs").alias("positive_reviews"), "score")
+
+
 def approx_top_words_by_category(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The most frequent topic-model tokens of each category.
 

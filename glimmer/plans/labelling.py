@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from glimmer import settings
 from glimmer.defaults import NO_ASPECT
 from glimmer.operators import classify, prepare, sentiment
-from glimmer.sources import commits
+from glimmer.sources import commits, files
 from glimmer.sources.tables import read_tables, table_path
 
 ANALYSIS_COLUMNS = ("helpful_vote", "main_category", "parent_asin", "price", "product_name",
@@ -118,3 +118,16 @@ def stored_analysis(spark: SparkSession, root: str, renew: bool = False) -> Data
         analysis_table(*read_tables(spark, root, *names), extra_review_columns=("timestamp",)).write.parquet(folder)
         commits.commit(spark, folder)
     return spark.read.parquet(commits.latest(spark, base))
+
+
+def label_files(spark: SparkSession, products_path: str, reviews_path: str, lexicon: DataFrame,
+                rules: DataFrame | list, out: str) -> None:
+    """Run the labelling job on downloaded folders of JSON Lines files, at any depth.
+
+    Writes ``out``/analysis, and ``out``/rejected with the file name and number
+    of every review line that is not one JSON object.
+    """
+    products = files.read_jsonl(spark, products_path, files.PRODUCT_FIELDS, recursive=True)
+    reviews, rejected = files.read_jsonl_tolerant(spark, reviews_path)
+    analysis_table(products, reviews, lexicon, rules).write.mode("overwrite").parquet(f"{out}/analysis")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")

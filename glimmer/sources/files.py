@@ -21,6 +21,10 @@ from glimmer.functions.text import group_slug
 
 # ---------------------------------------------------------------- JSON Lines
 
+#: The fields of raw product files that the labelling job uses; some crawls spell the key differently.
+PRODUCT_FIELDS = ("parent_asin string, `parent Asin` string, main_category string, title string, "
+                  "price string, categories array<string>")
+
 def read_jsonl(spark: SparkSession, path: str, schema: StructType | str | None = None,
                recursive: bool = False) -> DataFrame:
     """Read a JSON Lines file or folder; with ``schema`` no inference pass runs.
@@ -105,7 +109,9 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
 
     Returns ``(file_name, line_no, line, _obj)`` where ``_obj`` is the parsed
     object (VARIANT) or null for a rejected line; callers select what they need.
+    An object may repeat a key, whose last value counts.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return lines.withColumn("_obj", json_fields.parse_object(F.col("line")))
 
 
