@@ -78,23 +78,25 @@ def _neg(word: Column) -> Column:
     return F.coalesce(word.isin(*NEGATION_WORDS) | word.endswith("n't"), F.lit(False))
 
 
-def polarity(text: Column | str, lex: Lexicon) -> Column:
-    """Mean lexicon score of a text, rounded to 6 places (0 if no word scores).
+def text_words(text: Column | str) -> Column:
+    """The words of a text: (w, b), the lower-cased word and whether '!' follows it directly."""
+    text = F.col(text) if isinstance(text, str) else text
+    norm = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("’"), F.lit("'"))
+
+    def element(run: Column) -> Column:
+        bang = run.endswith("!")
+        return F.struct(F.when(bang, F.left(run, F.length(run) - 1)).otherwise(run).alias("w"), bang.alias("b"))
+
+    return F.transform(F.regexp_extract_all(norm, F.lit(_WORD_RUN), 0), element)
+
+
+def mean_score(words: Column) -> Column:
+    """Mean score of a text's words (w, b, i), rounded to 6 places; i is a word's lexicon entry (p, f) or null.
 
     The word array is bound once as a lambda variable and every look-around
     reads that variable, so the expression stays linear in the text length
     even when Catalyst copies it into a pushed-down filter.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    norm = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("’"), F.lit("'"))
-    runs = F.regexp_extract_all(norm, F.lit(_WORD_RUN), 0)
-    def element(r: Column) -> Column:
-        bang = r.endswith("!")
-        word = F.when(bang, F.left(r, F.length(r) - 1)).otherwise(r)
-        return let(word, lambda w: F.struct(w.alias("w"), bang.alias("b"), lex.lookup(w).alias("i")))
-
-    elements = F.transform(runs, element)
-
     def scored(el: Column) -> Column:
         def score(x: Column, k: Column) -> Column:
             nxt = F.get(el, k + 1)["i"]
@@ -116,7 +118,12 @@ def polarity(text: Column | str, lex: Lexicon) -> Column:
 
         return let(F.filter(F.transform(el, score), lambda v: v.isNotNull()), mean)
 
-    return F.round(let(elements, scored), 6)
+    return F.round(let(words, scored), 6)
+
+
+def polarity(text: Column | str, lex: Lexicon) -> Column:
+    """Mean lexicon score of a text, rounded to 6 places (0 if no word scores)."""
+    return mean_score(F.transform(text_words(text), lambda x: F.struct(x["w"].alias("w"), x["b"].alias("b"), lex.lookup(x["w"]).alias("i"))))
 
 
 def with_polarity(df: DataFrame, lex: Lexicon, text_column: str = "text",
