@@ -340,6 +340,24 @@ CLEAN_REVIEW_TEXT_SQL = f"""{_ANALYSIS_WITH}
 SELECT parent_asin, user_id, text, {_clean_text('text', LONG_STOP_WORDS)} AS clean_text FROM analysis"""
 
 
+CONTRAST_TERMS_BY_SENTIMENT_SQL = f"""{_ANALYSIS_WITH},
+docs AS MATERIALIZED (
+  SELECT new_main_category AS category, tag, sentiment = 'negative' AS bad,
+         list_distinct(regexp_extract_all({_clean_text('text', LONG_STOP_WORDS)}, '[a-z]{{2,}}')) AS terms
+  FROM analysis WHERE sentiment <> 'neutral'),
+sizes AS (SELECT category, tag, count(*) FILTER (bad) AS n, count(*) FILTER (NOT bad) AS p FROM docs GROUP BY ALL),
+held AS (
+  SELECT category, tag, term, count(*) FILTER (bad) AS a, count(*) FILTER (NOT bad) AS b
+  FROM (SELECT category, tag, bad, unnest(terms) AS term FROM docs) GROUP BY ALL),
+cells AS (
+  SELECT *, unnest([[a, a + b, n], [b, a + b, p], [n - a, n + p - a - b, n], [p - b, n + p - a - b, p]]) AS c
+  FROM held JOIN sizes USING (category, tag) WHERE n > 0 AND p > 0)
+SELECT category, tag, term, a AS negative_reviews, b AS positive_reviews,
+       round(2 * sum(CASE WHEN c[1] > 0 THEN c[1] * ln(c[1] * (n + p) / (c[2] * c[3])) ELSE 0 END)
+             * (CASE WHEN a / n < b / p THEN -1 ELSE 1 END), 6) AS score
+FROM cells GROUP BY category, tag, term, a, b, n, p"""
+
+
 def _tfidf(keys: str, max_terms: int, stop_words, source: str = "analysis", where: str = "true") -> str:
     """Per-group TF-IDF over clean text: (keys..., term, score, rank)."""
     return f"""
@@ -544,6 +562,7 @@ ORACLE_SQL = {
     "group_slugs": GROUP_SLUGS_SQL,
     "word_cloud_manifest": WORD_CLOUD_MANIFEST_SQL,
     "clean_review_text": CLEAN_REVIEW_TEXT_SQL,
+    "contrast_terms_by_sentiment": CONTRAST_TERMS_BY_SENTIMENT_SQL,
     "tfidf_terms_by_group": TFIDF_TERMS_BY_GROUP_SQL,
     "tfidf_terms_by_product": TFIDF_TERMS_BY_PRODUCT_SQL,
     "tfidf_cloud_weights": TFIDF_CLOUD_WEIGHTS_SQL,

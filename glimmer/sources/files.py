@@ -9,6 +9,7 @@ a job writes, which makes the per-category split safely re-runnable.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -188,11 +189,14 @@ def name_partition_files(spark: SparkSession, path: str, column: str, values: Se
     hpath = jvm.org.apache.hadoop.fs.Path
     root = hpath(path)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    # Spark escapes some characters of a value in its folder's name.
+    folders = {unquote(st.getPath().getName().partition("=")[2]): st.getPath() for st in fs.listStatus(root)
+               if st.getPath().getName().startswith(f"{column}=")}
     names = []
     for value in values:
-        folder = hpath(root, f"{column}={value}")
-        if not fs.exists(folder):
-            continue
+        if str(value) not in folders:
+            raise FileNotFoundError(f"{path} has no folder for {column} {value!r}")
+        folder = folders[str(value)]
         files = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")]
         target = hpath(root, name.format(value))
         if fs.exists(target):
@@ -243,15 +247,17 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
 def write_by_category(df: DataFrame, path: str, key: str = "new_main_category") -> list[str]:
     """One dataset per non-null category, in folders named by the category with '_' for spaces.
 
-    The rows are computed once; each category then replaces its own folder
-    with as many files as it needs, so a rerun after a stop repairs every
-    folder.  Returns the folder names.
+    The rows are computed once; each folder is then replaced by all its rows
+    in as many files as they need, so a rerun after a stop repairs every
+    folder.  Categories whose names differ only in '_' and space share one.
+    Returns the folder names.
     """
     rows = materialize(df.filter(F.col(key).isNotNull()))
-    categories = [r[0] for r in rows.select(key).distinct().orderBy(key).collect()]
-    for category in categories:
-        rows.filter(F.col(key) == category).write.mode("overwrite").parquet(f"{path}/{category.replace(' ', '_')}")
-    return [c.replace(" ", "_") for c in categories]
+    folder = F.replace(F.col(key), F.lit(" "), F.lit("_"))
+    folders = sorted(r[0] for r in rows.select(folder).distinct().collect())
+    for name in folders:
+        rows.filter(folder == name).write.mode("overwrite").parquet(f"{path}/{name}")
+    return folders
 
 
 def read_by_category(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:

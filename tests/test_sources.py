@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from glimmer.functions import json_fields
@@ -91,6 +92,19 @@ def test_split_by_category_rerun_repairs_folders(spark, tmp_path):
 
 
 
+def test_names_that_share_or_escape_a_folder(spark, tmp_path):
+    rows = spark.createDataFrame([("Sun Care", 1), ("Sun_Care", 2), ("Men's Care: 100%", 3)], "new_main_category string, v int")
+    folders = files.write_by_category(rows.limit(2), str(tmp_path / "split"))
+    assert folders == ["Sun_Care"]
+    assert {(r[0], r[1]) for r in files.read_by_category(spark, str(tmp_path / "split"), folders, rows.schema).collect()} == {("Sun Care", 1), ("Sun_Care", 2)}
+    named = rows.where("v <> 1").replace("Men's Care: 100%", "Men's Care 100%")
+    files.write_csv_by_group(named, str(tmp_path / "csv"), ["new_main_category"], ["v"], ["v"])
+    names = files.name_partition_files(spark, str(tmp_path / "csv"), "group", ["Sun_Care", "Men's_Care_100%"], "{}.csv")
+    assert [open(tmp_path / "csv" / name).read() for name in names] == ["v\n2\n", "v\n3\n"]
+    with pytest.raises(FileNotFoundError):
+        files.name_partition_files(spark, str(tmp_path / "csv"), "group", ["other"], "{}")
+
+
 def test_read_raw_lines(spark, tmp_path):
     folder = tmp_path / "drops"
     folder.mkdir()
