@@ -2,26 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glimmer.settings import ensure_checkpoint_dir
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder once and go on from there.
-
-    Unlike ``DataFrame.checkpoint`` the copy is Parquet, whose true size the
-    optimizer knows; estimates that are carried on would multiply with every
-    join of a loop.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    folder = f"{spark.sparkContext.getCheckpointDir()}/saved-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+from glimmer.settings import materialize as saved
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ where it lies.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -51,6 +53,22 @@ class Notice:
         return [(a, text[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+#: What a line break within a notice looks like: white space with the marks that begin a comment's next line.
+_BREAK = re.compile(rb"[ \t\r]*\n[\s*#/;%>-]*|[ \t\r]{2,}")
+
+
+def unbroken(text: bytes) -> tuple[bytes, list[int], list[int]]:
+    """The text with one space for each break, where the breaks end in it, and how much was left out up to there."""
+    parts, ends, lost, at, size = [], [], [], 0, 0
+    for match in _BREAK.finditer(text):
+        parts += text[at : match.start()], b" "
+        size += match.start() - at + 1
+        at = match.end()
+        ends.append(size)
+        lost.append(at - size)
+    return b"".join([*parts, text[at:]]), ends, lost
+
+
 def _places(text: bytes, piece: bytes) -> Iterator[int]:
     at = text.find(piece)
     while at >= 0:
@@ -62,9 +80,9 @@ def find_notices(text: bytes, notices: list[Notice], patterns: list) -> list[tup
     """(start, end, label, errors) of each notice in lower-case UTF-8, by byte; the best match around each seed."""
     found = {}
     for notice, pattern in zip(notices, patterns):
-        done = -1
-        for lo in sorted({max(0, at - skip - notice.errors) for skip, piece in notice.seeds for at in _places(text, piece)}):
-            if lo >= done and (match := pattern.search(text, lo, lo + len(notice.text) + 3 * notice.errors)):
+        done = 0
+        for at, lo in sorted({(at, max(0, at - skip - notice.errors)) for skip, piece in notice.seeds for at in _places(text, piece)}):
+            if at >= done and (match := pattern.search(text, max(lo, done), lo + len(notice.text) + 3 * notice.errors)):
                 found[match.start(), match.end(), notice.label] = sum(match.fuzzy_counts)
                 done = match.end()
     return sorted((a, b, label, errors) for (a, b, label), errors in found.items())
@@ -77,7 +95,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     label) of each exact phrase, words counted from 0; ``notices`` holds
     (start, end, label, similarity) in characters of each short notice, with
     one error allowed for every ``chars_per_error`` characters.  Case is
-    ignored for A to Z.  A null or empty text has no words and no notices.
+    ignored for A to Z, and a notice may run over several lines of a comment.
+    A null or empty text has no words and no notices.
     Rows are scanned each by itself; other columns are ignored.
     """
     known = [Notice(text, label, len(text) // chars_per_error) for text, label in notices.items()]
@@ -103,12 +122,14 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                         if a + len(phrase) <= first[row + 1]:
                             places[lo + row].append({"word": int(a - first[row]), "label": label})
                 block = data[starts[lo] : starts[hi]].tobytes().translate(_LOWER)
-                hit = {at for piece in seeds for at in _places(block, piece)}
-                for row in np.unique(np.searchsorted(starts[lo : hi + 1], np.array(sorted(hit), np.int64) + starts[lo], "right") - 1):
-                    text = block[starts[lo + row] - starts[lo] : starts[lo + row + 1] - starts[lo]]
-                    chars = lambda at: len(text[:at].decode("utf-8", "ignore"))
-                    for a, b, label, errors in find_notices(text, known, patterns):
-                        spans[lo + row].append({"start": chars(a), "end": chars(b), "label": label, "similarity": 1 - errors / max(errors, b - a)})
+                for row, (a, b) in enumerate(zip(starts[lo:hi] - starts[lo], starts[lo + 1 : hi + 1] - starts[lo]), lo):
+                    text = block[a:b]
+                    whole, ends, lost = unbroken(text)
+                    if not any(piece in whole for piece in seeds):
+                        continue
+                    chars = lambda at: len(text[: at + ([0, *lost][bisect_right(ends, at)])].decode("utf-8", "ignore"))
+                    for a, b, label, errors in find_notices(whole, known, patterns):
+                        spans[row].append({"start": chars(a), "end": chars(b - 1) + 1, "label": label, "similarity": 1 - errors / max(errors, b - a)})
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words), pa.array(places, kinds[0]), pa.array(spans, kinds[1])], ["doc_id", "n_words", "places", "notices"])
 
     kinds = (

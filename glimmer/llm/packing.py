@@ -159,7 +159,7 @@ def minimum_slack(counts: dict[int, int], size: int) -> list[tuple[dict[int, int
 
 def pack(pieces: DataFrame, size: int) -> DataFrame:
     """Give each row of ``pieces`` (with a ``length`` from 1 to ``size``) a sequence_id and its offset there."""
-    pieces = saved(pieces.withColumn("_part", F.spark_partition_id()))
+    pieces = saved(pieces.withColumns({"_part": F.spark_partition_id(), "_order": F.monotonically_increasing_id()}))
     parts = pieces.groupBy("length", "_part").agg(F.count("*").alias("held"))
     counts = {r.length: r.held for r in parts.groupBy("length").agg(F.sum("held").alias("held")).collect()}  # size rows at most
     rows, used, sequence = [], dict.fromkeys(counts, 0), 0
@@ -174,7 +174,7 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     plan = pieces.sparkSession.createDataFrame(rows, "length long, low long, high long, copies long, first long, base long")
     before = F.sum("held").over(Window.partitionBy("length").orderBy("_part")) - F.col("held")
     numbered = (
-        pieces.withColumn("_row", F.row_number().over(Window.partitionBy("length", "_part").orderBy(F.lit(1))))
+        pieces.withColumn("_row", F.row_number().over(Window.partitionBy("length", "_part").orderBy("_order")))
         .join(parts.select("length", "_part", before.alias("_before")), ["length", "_part"])
         .withColumn("_n", F.col("_before") + F.col("_row") - 1)
     )
@@ -182,7 +182,7 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     return found.withColumns({
         "sequence_id": F.expr("first + (_n - low) div copies"),
         "offset": F.expr("base + (_n - low) % copies * length"),
-    }).select(*[c for c in pieces.columns if c != "_part"], "sequence_id", "offset")
+    }).select(*[c for c in pieces.columns if c not in ("_part", "_order")], "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, size: int = 1024, end_id: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

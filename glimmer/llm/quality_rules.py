@@ -19,8 +19,8 @@ from glimmer.llm.graph import saved
 from glimmer.sources.tables import read_table
 
 SPACE = " \t\n\x0b\f\r"
-#: Documents that the rules are timed on.
-SAMPLE_ROWS = 2000
+#: Documents that the rules are timed on, and how often each is judged, so that the rules outweigh the start of a job.
+SAMPLE_ROWS, JUDGED = 2000, 10
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,9 @@ RULES = (
     QualityRule("word_length", "word_chars > 20 * n_words OR word_chars < 2 * n_words"),
     QualityRule("repeated_lines", "2 * n_dup_lines > size(split(text, '\n'))"),
     QualityRule("few_letters", r"2 * regexp_count(text, '\\p{L}') < word_chars"),
-    QualityRule("one_word_repeated", "10 * size(array_distinct(words)) < n_words AND n_words < 5000"),
+    # Distinct words are counted in stretches of 1000 words, so that long texts are judged like short ones.
+    QualityRule("few_words_repeated", """10 * aggregate(sequence(0, cast((n_words - 1) div 1000 as int)), 0,
+        (n, i) -> n + size(array_distinct(slice(words, 1000 * i + 1, 1000)))) < n_words"""),
 )
 
 
@@ -84,14 +86,17 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def order_rules(sample: DataFrame, rules: tuple[QualityRule, ...]) -> list[QualityRule]:
-    """The rules by rejected rows per second of their own on ``sample``, best first."""
+    """The rules by rejected rows per second on ``sample``, best first; the time of a job without a rule is taken off."""
+    rows = sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(JUDGED))))
 
-    def gain(rule: QualityRule) -> float:
+    def run(rejects: str) -> tuple[int, float]:
         began = time.perf_counter()
-        rejected = sample.agg(F.sum(F.expr(rule.rejects).cast("int"))).first()[0] or 0
-        return rejected / (time.perf_counter() - began)
+        rejected = rows.agg(F.sum(F.expr(rejects).cast("int"))).first()[0] or 0
+        return rejected, time.perf_counter() - began
 
-    return sorted(rules, key=gain, reverse=True)
+    idle = min(run("size(words) < 0")[1] for _ in range(2))
+    gains = {rule: rejected / max(seconds - idle, 1e-3) for rule in rules for rejected, seconds in [run(rule.rejects)]}
+    return sorted(rules, key=gains.get, reverse=True)
 
 
 def apply_rules(docs: DataFrame, rules: tuple[QualityRule, ...] = RULES, text_column: str = "text") -> DataFrame:
@@ -100,16 +105,19 @@ def apply_rules(docs: DataFrame, rules: tuple[QualityRule, ...] = RULES, text_co
     ``base_failed`` marks texts of under 10 words and those with over a fifth
     of their words in repeated runs; the cascade judges the others.  A null
     or empty text fails.  Every row is judged by itself, so repeated rows get
-    equal results; an empty table gives an empty result.
+    equal results; an empty table gives an empty result.  Columns named like
+    the added ones are replaced; the others stay as they are.
     """
-    rows = docs.withColumn("text", F.coalesce(F.col(text_column).cast("string"), F.lit("")))
+    rows = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     share = min(1.0, 2 * SAMPLE_ROWS / max(1, rows.select("text").count()))
     sample = saved(text_statistics(rows.select("text").sample(share, 11).limit(SAMPLE_ROWS)))
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     cascade = F.when(F.col("base_failed"), False)
     for rule in order_rules(sample, rules):
         cascade = cascade.when(F.expr(rule.rejects), False)
-    return text_statistics(rows).withColumn("base_failed", base).withColumn("kept", cascade.otherwise(True)).drop("words")
+    found = text_statistics(rows).withColumn("base_failed", base).withColumn("kept", cascade.otherwise(True))
+    added = [c for c in found.columns if c not in ("_row", "text", "words")]
+    return found.select(*(F.col("_row")[c].alias(c) for c in docs.columns if c not in added), *added)
 
 
 def document_quality(spark: SparkSession, table_root: str) -> DataFrame:

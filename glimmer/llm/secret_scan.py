@@ -130,17 +130,32 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + M
     return rows.withColumn("secrets", spans).drop("_id", "_text", "_rules")
 
 
+#: Spans that are masked together, within the stretch of text that they cover.
+SPANS_TOGETHER = 100
+
+
 def mask_secrets(found: DataFrame, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
     """Replace every span that ``find_secrets`` reported by ``mask``; overlapping spans count as one."""
     text = F.col(text_column)
+    last = lambda spans: F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
+
+    def block(i: Column) -> Column:
+        """The text from the end of all earlier spans to the end of this block's, masked."""
+        own, low = F.slice("secrets", i * SPANS_TOGETHER + 1, F.lit(SPANS_TOGETHER)), last(F.slice("secrets", F.lit(1), i * SPANS_TOGETHER))
+
+        def masked(x: Column) -> Column:
+            def step(state: Column, span: Column) -> Column:
+                before = F.substring(x["part"], state["at"] - x["low"] + 1, span["start"] - state["at"])
+                kept = F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(mask))).otherwise(state["out"])
+                return F.struct(F.greatest(state["at"], span["end"]).alias("at"), kept.alias("out"))
+
+            return F.aggregate(x["own"], F.struct(x["low"].alias("at"), F.lit("").alias("out")), step, lambda s: s["out"])
 
-    def step(state: Column, span: Column) -> Column:
-        new = span["start"] >= state["at"]
-        kept = F.when(new, F.concat(state["out"], text.substr(state["at"] + 1, span["start"] - state["at"]), F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), kept.alias("out"))
+        part = F.substring(text, low + 1, F.greatest(last(own) - low, F.lit(0)))
+        return let(F.struct(own.alias("own"), low.alias("low"), part.alias("part")), masked)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("secrets", start, step, lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text))))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size("secrets") - 1) / SPANS_TOGETHER).cast("int")), block)
+    masked = F.concat(F.array_join(blocks, ""), F.substring(text, last(F.col("secrets")) + 1, F.length(text)))
     return found.withColumn(text_column, F.when(F.size("secrets") > 0, masked).otherwise(text)).drop("secrets")
 
 
