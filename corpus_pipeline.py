@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glimmer.llm.decontaminate import find_leaks
-from glimmer.llm.graph import saved
 from glimmer.llm.language_id import fit_languages, identify_languages
 from glimmer.llm.ngram_join import similar_texts
 from glimmer.llm.packing import pack_documents
@@ -23,28 +22,34 @@ from glimmer.settings import work_root
 from glimmer.sources.tables import read_table
 
 
+#: A text of this many characters has no language if its likeliest one gets a smaller share; prose has 0.5 or more.
+TELLING_CHARS, LEAST_SHARE = 100, 0.45
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, whatever their ids; the rows are stored, so it stays the same."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
-    """Drop documents in which no language can be told: no text, or none with letters."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where("lang_pred <> 'und'").select(*docs.columns)
+    """Drop documents in which no language can be told: no text, none with letters, or nothing like one of the languages."""
+    found = identify_languages(docs.select(F.struct("*").alias("_doc")), fit_languages(docs), "_doc.text")
+    told = F.col("score") >= F.when(F.length("_doc.text") >= TELLING_CHARS, LEAST_SHARE).otherwise(0.0)
+    return found.where((F.col("lang_pred") != "und") & told).select("_doc.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, one row for an id, and rows without an id."""
-    found = saved(similar_texts(docs).select("doc_id", "component_id"))
-    others = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    repeated = saved(found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
+    """Keep the first row of each group of near-duplicates."""
+    rows = numbered(docs)
+    others = similar_texts(rows, id_column="_row").where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, table_root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    leaks = find_leaks(rows, read_table(spark, table_root, "benchmark"), id_column="_row").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
