@@ -17,4 +17,4 @@ work stays in the JVM.  Sub-packages:
 - ``streaming`` Structured Streaming versions of the labelling jobs
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

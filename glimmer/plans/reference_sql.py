@@ -523,6 +523,34 @@ FROM analysis GROUP BY 1, 2"""
 
 RESUME_CATEGORY_SPLIT_SQL = SPLIT_REVIEWS_BY_CATEGORY_SQL
 
+# Line tags become line breaks, and so does the white space after a sentence's end.
+_SENTENCE_LINES = f"""regexp_replace({_strip_html("regexp_replace(text, '(?i)</?(?:br|p)(?:[\\s/][^>]*)?>', chr(10), 'g')")},
+         '([.!?]){_WS}', '\\1' || chr(10), 'g')"""
+
+LABEL_REVIEW_SENTENCES_SQL = f"""
+WITH {_CLEAN_PRODUCTS}, {_CATEGORIZED},
+pieces AS (
+  SELECT parent_asin, user_id,
+         list_filter(list_transform(string_split_regex({_SENTENCE_LINES}, '[\\r\\n]'),
+                                    lambda s: regexp_replace(s, '^{_WS}+|{_WS}+$', '', 'g')), lambda s: s <> '') AS found
+  FROM reviews),
+numbered AS (SELECT parent_asin, user_id, unnest(found) AS text, generate_subscripts(found, 1) AS sentence_no FROM pieces),
+joined AS (
+  SELECT p.parent_asin, p.new_main_category, n.user_id, n.text, n.sentence_no
+  FROM categorized p JOIN numbered n ON p.parent_asin = n.parent_asin WHERE p.new_main_category IS NOT NULL),
+{_TAGGED}, {_POLARITY}
+SELECT parent_asin, user_id, new_main_category, sentence_no, text AS sentence, tag, polarity, sentiment FROM scored"""
+
+STREAM_CURRENT_REVIEWS_SQL = """
+SELECT user_id, asin, "timestamp", parent_asin, rating, title, text, helpful_vote, versions
+FROM (SELECT *, count(*) OVER (PARTITION BY user_id, asin, "timestamp") AS versions,
+             row_number() OVER (PARTITION BY user_id, asin, "timestamp"
+                                ORDER BY helpful_vote DESC NULLS LAST, text DESC NULLS LAST, title DESC NULLS LAST,
+                                         rating DESC NULLS LAST, parent_asin DESC NULLS LAST) AS place
+      FROM reviews)
+WHERE place = 1"""
+
+
 # The reference SQL of every job that has one, by job name.
 ORACLE_SQL = {
     "clean_product_metadata": CLEAN_PRODUCT_METADATA_SQL,
@@ -581,4 +609,6 @@ ORACLE_SQL = {
     "reload_json_array_export": RELOAD_JSON_ARRAY_EXPORT_SQL,
     "split_reviews_by_category": SPLIT_REVIEWS_BY_CATEGORY_SQL,
     "resume_category_split": RESUME_CATEGORY_SPLIT_SQL,
+    "label_review_sentences": LABEL_REVIEW_SENTENCES_SQL,
+    "stream_current_reviews": STREAM_CURRENT_REVIEWS_SQL,
 }

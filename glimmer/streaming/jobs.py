@@ -8,9 +8,8 @@ resumes from the last committed micro-batch:
 - appended rows go to a file sink, whose commit log makes the output
   exactly-once (readers see only committed batches);
 - running aggregates keep their state in the checkpoint and emit updated
-  groups per micro-batch; each batch is written to its own
-  ``batch_id=<n>`` folder with overwrite, so a replayed batch replaces
-  itself and the current value of a group is its row in the latest batch.
+  groups per micro-batch; these, and the current versions of reviews, go to
+  merged tables (see ``merged``), which pass over a replayed batch.
 
 No watermark is set on the counts: every review counts however late it
 arrives, and the state is bounded by the number of groups (or days x
@@ -19,7 +18,7 @@ categories), not by the number of reviews.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glimmer import __version__, settings
@@ -29,6 +28,7 @@ from glimmer.operators import prepare
 from glimmer.plans import labelling
 from glimmer.sources.files import parse_review_lines
 from glimmer.sources.tables import read_table, table_path
+from glimmer.streaming import merged
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -83,26 +83,11 @@ def stream_label_reviews(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out + "/table").select(*labelling.ANALYSIS_COLUMNS)
 
 
-def _batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The row of each key from its latest written batch."""
-    rows = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
-
-
 def _running_counts(spark: SparkSession, root: str, job: str, stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts of all that has arrived.  They only grow, so the highest count written for a key is the current one."""
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("review_count"))
-    out = _stream_dir(spark, job, root, counts)
-    q = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out + "/updates"))
-         .option("checkpointLocation", out + "/_checkpoint").trigger(availableNow=True).start())
-    _run(q)
-    return latest_per_key(spark, out + "/updates", keys)
+    highest = lambda rows: rows.groupBy(*keys).agg(F.max("review_count").alias("review_count"))
+    return merged.run(counts, _stream_dir(spark, job, root, counts), highest, mode="update")
 
 
 def stream_group_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -153,3 +138,25 @@ def stream_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_dir(spark, "stream_ingest_review_lines", root, _line_stream(spark, root))
     return (spark.read.parquet(out + "/batches").filter(F.col("status") == "rejected")
             .select("file_name", "line_no", "line"))
+
+
+REVIEW_KEY = ("user_id", "asin", "timestamp")
+#: A review's current version has the most votes; these decide in turn, nulls lowest.
+VERSION_ORDER = ("helpful_vote", "text", "title", "rating", "parent_asin")
+
+
+def current_versions(rows: DataFrame) -> DataFrame:
+    """One row per review from rows that stand for some of its ``versions`` each."""
+    return rows.groupBy(*REVIEW_KEY).agg(F.max("current").alias("current"), F.sum("versions").alias("versions"))
+
+
+def stream_current_reviews(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One current row per review while crawled reviews stream in; a version counts however late it arrives.
+
+    No streaming state is kept: versions meet in the merged table, so memory
+    does not grow with the reviews.
+    """
+    stream = table_stream(spark, root, "reviews", max_files_per_trigger).select(
+        *REVIEW_KEY, F.struct(*VERSION_ORDER).alias("current"), F.lit(1).cast("bigint").alias("versions"))
+    found = merged.run(stream, _stream_dir(spark, "stream_current_reviews", root, stream), current_versions)
+    return found.select(*REVIEW_KEY, *(f"current.{name}" for name in ("parent_asin", "rating", "title", "text", "helpful_vote")), "versions")

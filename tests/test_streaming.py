@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import shutil
 
+from pyspark.sql import functions as F
 
 from glimmer.plans import jobs
 from glimmer.streaming import jobs as stream_jobs
+from glimmer.streaming import merged
 
 
 def copy_tables(src, dst, names):
@@ -50,3 +52,28 @@ def test_stream_ingest_matches_batch(spark, odd_root):
     batch_rejected = jobs.review_line_rejects(spark, odd_root)
     assert sorted(map(tuple, accepted.collect()), key=repr) == sorted(map(tuple, batch_accepted.collect()), key=repr)
     assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, batch_rejected.collect()))
+
+
+def test_merged_table_takes_each_batch_once(spark, tmp_path):
+    base, total = str(tmp_path), lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    for batch in range(20):
+        rows = spark.createDataFrame([("all", 1), (f"k{batch % 3}", 1)], "k string, n bigint")
+        merged.add_batch(spark, base, rows, batch, total)
+        merged.add_batch(spark, base, rows, batch, total)
+    found = {r.k: r.n for r in merged.current(spark, base, total, rows.schema).collect()}
+    assert found == {"all": 20, "k0": 7, "k1": 7, "k2": 6}
+    assert sorted(p[1] for p in merged.parts(spark, base)) == [0, 0, 0, 0, 1, 1]
+    assert merged.current(spark, base + "/none", total, rows.schema).count() == 0
+
+
+def test_late_versions_count_after_a_restart(spark, small_root, tmp_path):
+    reviews, root = spark.read.parquet(os.path.join(small_root, "reviews.parquet")), str(tmp_path)
+    voted = reviews.limit(50).withColumn("helpful_vote", F.col("helpful_vote") + 1)
+    reviews.repartition(3).write.parquet(f"{root}/reviews.parquet/part=0")
+    before = stream_jobs.stream_current_reviews(spark, root, max_files_per_trigger=1).collect()
+    voted.write.parquet(f"{root}/reviews.parquet/part=1")
+    after = stream_jobs.stream_current_reviews(spark, root, max_files_per_trigger=1).collect()
+    assert len(after) == len(before)
+    assert sum(r.versions for r in before) == reviews.count() and sum(r.versions for r in after) == reviews.count() + 50
+    votes = {tuple(r[:3]): r.helpful_vote for r in after}
+    assert all(votes[r.user_id, r.asin, r.timestamp] >= r.helpful_vote for r in voted.collect())
