@@ -8,10 +8,11 @@ passage, and of a question with an answer, most of each.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glimmer.llm.graph import saved
 from glimmer.llm.words import ALPHANUMERIC, distinct, hash_words, row_blocks, shingle_hashes, text_buffers
 from glimmer.sources.tables import read_table
 
-#: Items in one index; more are split over several, each with its own pass over the documents.
+#: Items in one index; more are split over several, each with its own pass over the documents.  Word weights come from all items.
 ITEMS_PER_INDEX = 20_000
 #: Postings in a block, each with its largest weight, and groups of items that a whole passage is first held against.
 BLOCK, GROUPS = 32, 32
@@ -36,6 +38,44 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (text[: ends[-1]], text[ends[-1] :]) if ends else (text, "")
 
 
+@dataclass(frozen=True)
+class ItemCounts:
+    """What BM25 weights and passages are made of: the number of items with words, their mean and largest length, and how many hold each term."""
+
+    items: int
+    mean: float
+    longest: int
+    df: dict[int, int]
+
+
+def _words(text: str) -> np.ndarray:
+    return hash_words(*text_buffers(pa.array([text], pa.string())), ALPHANUMERIC)[0]
+
+
+def _item_terms(items: DataFrame) -> DataFrame:
+    """(part, length, terms): each item's number of words and distinct terms; items without words are left out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, starts = text_buffers(batch.column(1))
+            words, first = hash_words(data, starts, ALPHANUMERIC)
+            terms = [distinct(words[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(first), pa.int64()), pa.array(terms, pa.list_(pa.int64()))], ["part", "length", "terms"])
+
+    return items.select("part", "text").mapInArrow(run, "part long, length long, terms array<long>").where("length > 0")
+
+
+def counts_by_part(items: DataFrame) -> Iterator[ItemCounts]:
+    """For each ``part`` of the items (part, text), numbered from 0, the counts over all of them, with the terms of that part alone."""
+    terms = saved(_item_terms(items))
+    count, mean, longest = terms.agg(F.count(F.lit(1)), F.avg("length"), F.max("length")).first()
+    held = terms.select("part", F.explode("terms").alias("term")).groupBy("part", "term").agg(F.count(F.lit(1)).alias("n"))
+    df = saved(held.join(held.groupBy("term").agg(F.sum("n").alias("df")), "term").select("part", "term", "df"))
+    for part in itertools.count():
+        own = df.where(F.col("part") == part).select("term", "df").toPandas()
+        yield ItemCounts(count, mean or 0.0, longest or 1, dict(zip(own["term"].to_numpy(np.int64).view(np.uint64).tolist(), own["df"].tolist())))
+
+
 @dataclass
 class ItemIndex:
     """Postings by term: items in order, their weights, and the largest weight of each block.
@@ -55,31 +95,29 @@ class ItemIndex:
     longest: int = 1
 
     @classmethod
-    def build(cls, rows: list[tuple]) -> ItemIndex:
-        """Index (id, text) rows; items without words are left out."""
-        words = lambda text: hash_words(*text_buffers(pa.array([text], pa.string())), ALPHANUMERIC)[0]
+    def build(cls, rows: list[tuple], counts: ItemCounts | None = None) -> ItemIndex:
+        """Index (id, text) rows; items without words are left out.  ``counts`` are those of all items, if these are a part."""
         # Items of like length stand together, as their terms weigh alike.
-        found = sorted(((key, text, w) for key, text in rows if text and len(w := words(text))), key=lambda x: len(x[2]))
+        found = sorted(((key, text, w) for key, text in rows if text and len(w := _words(text))), key=lambda x: len(x[2]))
         if not found:
             return cls()
-        mean, postings = sum(len(w) for *_, w in found) / len(found), defaultdict(list)
-        held = [np.unique(w, return_counts=True) for *_, w in found]
-        df = defaultdict(int)
-        for terms, _ in held:
-            for t in terms.tolist():
-                df[t] += 1
+        postings, held = defaultdict(list), [np.unique(w, return_counts=True) for *_, w in found]
+        if counts is None:
+            lengths = [len(w) for *_, w in found]
+            counts = ItemCounts(len(found), sum(lengths) / len(found), max(lengths), Counter(t for terms, _ in held for t in terms.tolist()))
+        total, mean, longest, df = counts.items, counts.mean, counts.longest, counts.df
         for item, ((terms, counts), (*_, w)) in enumerate(zip(held, found)):
-            scores = [math.log(1 + (len(found) - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(w) / mean)) for t, n in zip(terms.tolist(), counts.tolist())]
+            scores = [math.log(1 + (total - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(w) / mean)) for t, n in zip(terms.tolist(), counts.tolist())]
             for t, s in zip(terms.tolist(), scores):
                 postings[t].append((item, s / sum(scores)))
         terms = sorted(postings)
         items, weights = ([[p[k] for p in postings[t]] for t in terms] for k in (0, 1))
-        parts = [[_runs(words(part)) for part in question_and_answer(text)] for _, text, _ in found]
+        parts = [[_runs(_words(part)) for part in question_and_answer(text)] for _, text, _ in found]
         groups = np.zeros((len(terms), GROUPS), np.float32)
         for t, (held, shares) in enumerate(zip(items, weights)):
             np.maximum.at(groups[t], np.array(held) * GROUPS // len(found), shares)
         blocks = [[max(w[i : i + BLOCK]) for i in range(0, len(w), BLOCK)] for w in weights]
-        return cls([key for key, *_ in found], np.array(terms, np.uint64), items, weights, blocks, np.array([max(w) for w in weights]), groups, parts, max(len(w) for *_, w in found))
+        return cls([key for key, *_ in found], np.array(terms, np.uint64), items, weights, blocks, np.array([max(w) for w in weights]), groups, parts, longest)
 
     def search(self, terms: list[int], floor: float, low: int = 0, high: int = 1 << 62) -> list[tuple[int, float]]:
         """All items from ``low`` to before ``high`` whose weights for ``terms`` sum to ``floor`` or more, by block-max WAND."""
@@ -176,11 +214,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, floor: float = 0.6, overlap: f
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.lower(F.col(text_column).cast("string")).alias("text"))
     known = items.select(F.col(item_column).cast("long").alias("id"), F.lower(F.col(item_text_column).cast("string")).alias("text"))
     shards = known.count() // ITEMS_PER_INDEX + 1
+    known = known.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(shards)))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, first_word long"
     found = spark.createDataFrame([], schema)
-    for shard in range(shards):
-        part = known.where(F.pmod(F.xxhash64("id", "text"), F.lit(shards)) == shard).orderBy("id", "text")
-        sent = spark.sparkContext.broadcast(ItemIndex.build([tuple(r) for r in part.collect()]))
+    # A single index holds all items and counts them itself.
+    for shard, counts in zip(range(shards), counts_by_part(known) if shards > 1 else [None]):
+        part = known.where(F.col("part") == shard).select("id", "text").orderBy("id", "text")
+        sent = spark.sparkContext.broadcast(ItemIndex.build([tuple(r) for r in part.collect()], counts))
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             index = sent.value
