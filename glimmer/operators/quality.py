@@ -126,23 +126,21 @@ def rule_coverage(products: DataFrame, reviews: DataFrame, rules: DataFrame) ->
                          F.coalesce("review_rows", F.lit(0)).cast("bigint").alias("review_rows"))
 
 
-def labelling_funnel(products: DataFrame, reviews: DataFrame, lexicon: DataFrame,
-                     rules: DataFrame) -> DataFrame:
-    """Row counts after each labelling stage, one row per stage."""
-    cleaned = prepare.clean_products(products)
-    tagged = labelling.tagged_reviews(products, reviews)
-    stages = [
-        (1, "products", products),
-        (2, "products_allowed", cleaned),
-        (3, "reviews", reviews),
-        (4, "joined", labelling.joined_reviews(products, reviews)),
-        (5, "tagged", tagged.filter(F.col("tag") != NO_ASPECT)),
-        (6, "analysed", labelling.analysis_table(products, reviews, lexicon, rules)),
-    ]
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(no).cast("int").alias("stage_no"), F.lit(name).alias("stage"), "row_count")
-             for no, name, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def labelling_funnel(products: DataFrame, reviews: DataFrame, rules: DataFrame) -> DataFrame:
+    """Row counts after each labelling stage, one row per stage.
+
+    Cleaned products and reviews are counted per product key and joined once,
+    so the join multiplies counts and not rows.
+    """
+    listed = labelling.categorized_products(products, rules).groupBy("parent_asin").agg(
+        F.count(F.lit(1)).alias("listings"), F.count("new_main_category").alias("placed"))
+    tagged = labelling.spread(reviews.select("parent_asin", "text")).select(
+        "parent_asin", (classify.aspect("text") != NO_ASPECT).alias("named"))
+    written = tagged.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("reviews"), F.count_if("named").alias("named"))
+    both = listed.join(written, "parent_asin", "full").fillna(0, ["listings", "placed", "reviews", "named"])
+    stages = [("products_allowed", F.col("listings")), ("reviews", F.col("reviews")), ("joined", F.col("listings") * F.col("reviews")),
+              ("tagged", F.col("listings") * F.col("named")), ("analysed", F.col("placed") * F.col("named"))]
+    sums = both.agg(*(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in stages))
+    row = lambda no, name, rows: F.struct(F.lit(no).cast("int").alias("stage_no"), F.lit(name).alias("stage"), rows.alias("row_count"))
+    return products.agg(F.count(F.lit(1)).alias("n")).select(row(1, "products", F.col("n")).alias("s")).select("s.*").union(
+        sums.select(F.inline(F.array(*(row(no, name, F.col(name)) for no, (name, _) in enumerate(stages, 2))))))

@@ -92,7 +92,7 @@ def reload_json_array_export(spark: SparkSession, root: str) -> DataFrame:
     from glimmer.functions import json_fields
     out = settings.job_dir(spark, "export_review_json_arrays", root)
     export_review_json_arrays(spark, root)
-    return files.read_json_arrays(spark, out + "/arrays").select(*json_fields.review_fields(F.col("_obj")))
+    return files.read_array_lines(spark, out + "/arrays").select(*json_fields.review_fields(F.col("_obj")))
 
 
 def union_review_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -227,8 +227,7 @@ def category_rule_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def labelling_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Rows surviving each stage of the labelling job."""
-    return quality.labelling_funnel(_t(spark, root, "products"), _t(spark, root, "reviews"),
-                                    _t(spark, root, "lexicon"), _t(spark, root, "category_rules"))
+    return quality.labelling_funnel(_t(spark, root, "products"), _t(spark, root, "reviews"), _t(spark, root, "category_rules"))
 
 
 # ------------------------------------------------------------------ analysis table

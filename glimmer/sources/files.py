@@ -212,29 +212,38 @@ def name_partition_files(spark: SparkSession, path: str, column: str, values: Se
 
 # ---------------------------------------------------------------- JSON arrays
 
-def write_json_arrays(records: DataFrame, path: str, bytes_per_file: int = 4_000_000,
+def write_json_arrays(records: DataFrame, path: str, bytes_per_file: int = 256_000_000,
                       record_column: str = "record", key: Sequence[str] = ("file_name", "line_no")) -> None:
-    """Write JSON records as files that each hold one JSON array.
+    """Write JSON records as files that each hold one JSON array, with one record to a line.
 
-    Records are hash-bucketed by their total size; each bucket becomes one
-    array value and one file of about ``bytes_per_file``, well below the 16 MB
-    that a parsed value may take.
+    Records are dealt out to files of about ``bytes_per_file`` by a hash of
+    their ``key``, and written in its order.  Each file is streamed and never
+    held in memory; ``read_array_lines`` reads one with several tasks.
     """
     size = records.agg(F.sum(F.octet_length(record_column))).first()[0] or 0
     buckets = size // bytes_per_file + 1
-    bucketed = records.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
-    arrays = (bucketed.groupBy("bucket")
-              .agg(F.concat(F.lit("["), F.concat_ws(",", F.collect_list(record_column)), F.lit("]"))
-                   .alias("value")))
-    (arrays.repartition(buckets, "bucket").select("bucket", "value").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("bucket").text(path))
+    # Between a record's tokens a line break is white space; within its texts it is escaped.
+    record = F.translate(F.col(record_column), "\r\n", "  ")
+    bucketed = records.select(F.pmod(F.xxhash64(*key), F.lit(buckets)).alias("bucket"), *key, record.alias("_record"))
+    own = Window.partitionBy("bucket").orderBy(*key)
+    line = F.concat(F.when(F.row_number().over(own) == 1, "[").otherwise(","), F.col("_record"),
+                    F.when(F.lead(F.lit(1)).over(own).isNull(), "]").otherwise(""))
+    (bucketed.repartition(buckets, "bucket").select("bucket", line.alias("value")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").option("maxRecordsPerFile", 0).partitionBy("bucket").text(path))
+
+
+def read_array_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read files of ``write_json_arrays``, of any size; one row per element, as VARIANT ``_obj``."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    # A record is an object, so a bracket at the end of its line belongs to the array.
+    return lines.select(F.parse_json(F.regexp_replace("value", r"^[\[,]|\]$", "")).alias("_obj"))
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array; one row per element, as VARIANT ``_obj``.
 
-    Each file is read whole by one task (files are bounded by the writer).  A
-    file that is not one JSON array fails the read.
+    Any layout will do, but each file is read whole by one task and may hold
+    16 MB.  A file that is not one JSON array fails the read.
     """
     files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     elements = files.select(F.explode(F.variant_get(F.parse_json("value"), "$", "array<variant>"))

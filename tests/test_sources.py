@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 
 import pytest
@@ -63,6 +64,8 @@ def test_json_array_round_trip(spark, tmp_path):
     assert any("café ✓" in t for t in texts)
     back = files.read_json_arrays(spark, out).select(*json_fields.review_fields(F.col("_obj")))
     assert sorted((r.rating, r.text) for r in back.collect()) == [(2.0, None), (5.0, "café ✓")]
+    same = files.read_array_lines(spark, out).select(*json_fields.review_fields(F.col("_obj")))
+    assert sorted(same.collect(), key=repr) == sorted(back.collect(), key=repr)
 
 
 def test_jsonl_round_trip_one_file(spark, tmp_path):
@@ -170,10 +173,20 @@ def test_only_one_object_per_line_is_accepted(spark):
 
 
 def test_large_json_arrays_reload_in_full(spark, tmp_path):
-    records = spark.range(20_000).selectExpr("string(id) AS file_name", "id AS line_no",
-                                             """concat('{"title":"', repeat('x', 3000), id, '"}') AS record""")
-    files.write_json_arrays(records, str(tmp_path / "arrays"))
-    assert files.read_json_arrays(spark, str(tmp_path / "arrays")).count() == 20_000
+    records = spark.range(20_000).selectExpr("string(id % 3) AS file_name", "id AS line_no",
+                                             """concat('{"title":\n"', repeat('x', 3000), id, ']"}') AS record""")
+    out = str(tmp_path / "arrays")
+    files.write_json_arrays(records, out)
+    [path] = glob.glob(out + "/**/part-*", recursive=True)
+    whole = json.load(open(path, encoding="utf-8"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    try:
+        found = files.read_array_lines(spark, out)
+        assert found.rdd.getNumPartitions() > 5
+        titles = {r[0] for r in found.select(F.variant_get("_obj", "$.title", "string")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(whole) == len(titles) == 20_000 and titles == {r["title"] for r in whole}
 
 
 def test_csv_quotes_are_doubled(spark, tmp_path):
