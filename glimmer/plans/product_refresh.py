@@ -21,12 +21,20 @@ from glimmer.sources import commits
 
 #: What a product row gives to the analysis rows of its reviews.
 PRODUCT_FIELDS = ("product_name", "main_category", "price", "new_main_category")
+#: Ends the name of a folder that replaces all before it.
+WHOLE = "-whole"
 _PRODUCTS = "parent_asin string, listings bigint, digest decimal(38,0)"
 
 
+def _folders(spark: SparkSession, base: str) -> list[str]:
+    """The folders that make up the table: the last whole one and the refreshes after it."""
+    found = commits.committed(spark, base)
+    return found[max((i for i, folder in enumerate(found) if folder.endswith(WHOLE)), default=0):]
+
+
 def _by_refresh(spark: SparkSession, base: str, part: str) -> DataFrame | None:
-    """One part of all refreshes, with the ``refresh`` that wrote each row."""
-    found = [spark.read.parquet(f"{folder}/{part}").withColumn("refresh", F.lit(i)) for i, folder in enumerate(commits.committed(spark, base))]
+    """One part of these folders, with the number of the ``refresh`` that wrote each row."""
+    found = [spark.read.parquet(f"{folder}/{part}").withColumn("refresh", F.lit(i)) for i, folder in enumerate(_folders(spark, base))]
     return reduce(DataFrame.union, found) if found else None
 
 
@@ -74,3 +82,15 @@ def refresh(spark: SparkSession, base: str, products: DataFrame, reviews: DataFr
                     F.count_if(F.expr("listings > 0 AND old_listings > 0")).alias("altered")).write.json(f"{folder}/report")
         commits.commit(spark, folder)
     return count
+
+
+def fold(spark: SparkSession, base: str) -> None:
+    """Write the table anew as one folder, so that reading no longer passes over void rows; the rows stay the same.
+
+    Worth its cost after many refreshes.  Older folders stay for readers that began earlier.
+    """
+    if len(_folders(spark, base)) > 1:
+        folder = commits.new_folder(spark, base) + WHOLE
+        known_products(spark, base).where("listings > 0").write.parquet(f"{folder}/products")
+        table_rows(spark, base).write.parquet(f"{folder}/rows")
+        commits.commit(spark, folder)

@@ -118,6 +118,9 @@ def test_refresh_equals_a_new_build(spark, odd_root, tmp_path, monkeypatch):
     assert refresh(fresh) == 4
     assert table() == build(fresh) != before
     assert refresh(fresh) == 0
+    product_refresh.fold(spark, base)
+    assert len(product_refresh._folders(spark, base)) == 1 and table() == build(fresh)
+    assert refresh(fresh) == 0
     refresh(without)
     assert table() == before
     assert refresh(products.limit(0)) > 0 and table() == []
