@@ -7,13 +7,14 @@ MLlib's, so training is a distributed job and the model can be stored.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glimmer.functions import text as texts
+from glimmer.settings import materialize
 
 FEATURES, PENALTY, ITERATIONS = 1 << 17, 0.003, 30
 #: One text in this many is held out.
@@ -34,13 +35,17 @@ def with_features(reviews: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def fit_ratings(reviews: DataFrame, text_column: str = "text", rating_column: str = "rating") -> PipelineModel:
-    """Learn ratings from all ``reviews`` that have one."""
-    stages = [HashingTF(numFeatures=FEATURES, binary=True, inputCol="_words", outputCol="_counts"),
-              Normalizer(inputCol="_counts", outputCol="_features"),
-              LinearRegression(featuresCol="_features", labelCol="_rating", predictionCol="_predicted", regParam=PENALTY,
-                               maxIter=ITERATIONS, solver="l-bfgs", standardization=False)]
+    """Learn ratings from all ``reviews`` that have one.
+
+    Training reads the features several times, so they are stored once.
+    """
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_words", outputCol="_counts")
+    normalizer = Normalizer(inputCol="_counts", outputCol="_features")
+    regression = LinearRegression(featuresCol="_features", labelCol="_rating", predictionCol="_predicted", regParam=PENALTY,
+                                  maxIter=ITERATIONS, solver="l-bfgs", standardization=False)
     rated = reviews.select(F.col(text_column), F.col(rating_column).cast("double").alias("_rating")).dropna(subset=["_rating"])
-    return Pipeline(stages=stages).fit(with_features(rated, text_column))
+    counted = materialize(hashing.transform(with_features(rated, text_column)).select("_counts", "_rating"))
+    return PipelineModel([hashing, normalizer, regression.fit(normalizer.transform(counted))])
 
 
 def predict_ratings(reviews: DataFrame, model: PipelineModel, text_column: str = "text") -> DataFrame:

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from glimmer.operators import lexicons, sentiment
+from glimmer.operators import lexicons, ratings, sentiment
 from glimmer.plans import learning_jobs
 
 
@@ -64,3 +64,10 @@ def test_learnt_lexicon(spark, small_root):
     labelled = learning_jobs.relabel_with_learned_lexicon(spark, small_root)
     assert labelled.columns == ["parent_asin", "user_id", "text", "tag", "sentiment", "learned_polarity", "learned_sentiment"]
     assert labelled.where(F.abs("learned_polarity") > 1).isEmpty() and labelled.count() > 0
+
+
+def test_training_reads_stored_features(spark, monkeypatch):
+    seen, fit = [], ratings.LinearRegression.fit
+    monkeypatch.setattr(ratings.LinearRegression, "fit", lambda self, rows, *more: (seen.append(rows), fit(self, rows, *more))[1])
+    ratings.fit_ratings(spark.createDataFrame([("good cream", 5.0), ("bad cream", 1.0)], "text string, rating double"))
+    assert "regexp_replace" not in seen[0]._jdf.queryExecution().toString()
