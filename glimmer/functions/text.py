@@ -12,17 +12,22 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from glimmer.functions.exprs import let
+
 # White space as Python's str.isspace() sees it: Unicode White_Space plus the
 # ASCII file, group, record and unit separators.  Spelt out so that Java and
 # other regex engines agree on it.
 WHITE_SPACE_CHARS = (r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                      r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
 WS = "[" + WHITE_SPACE_CHARS + "]"
+# The same characters as they are, and those of them that are ASCII.
+WHITE_SPACE = "".join(chr(c) for c in (*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+ASCII_WS = r"[\t-\r\x1C-\x20]"
 
 # Script and style blocks, comments, then any tag: '<' followed by a letter,
-# '/', '!' or '?' up to the next '>'.
-MARKUP_PATTERN = (r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
-                  r"|<[a-z/!?][^>]*>")
+# '/', '!' or '?' up to the next '>'.  All begin with '<', which stands alone
+# in front, so that other characters cost one comparison.
+MARKUP_PATTERN = r"(?is)<(?:script\b.*?</script\s*>|style\b.*?</style\s*>|!--.*?-->|[a-z/!?][^>]*>)"
 
 # Named entities decoded after markup removal; &amp; goes last so that
 # "&amp;lt;" becomes "&lt;" and not "<".
@@ -80,17 +85,24 @@ def strip_html(c: Column | str, separator: str = "") -> Column:
 
 def trim_space(c: Column | str) -> Column:
     """Trim white space (as defined by WS) from both ends."""
-    return F.regexp_replace(_col(c), f"^{WS}+|{WS}+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
+def is_ascii(c: Column) -> Column:
+    """True for text whose characters take one byte each; simpler patterns do for it."""
+    return F.octet_length(c) == F.char_length(c)
 
 
 def normalize_text(c: Column | str) -> Column:
     """Lower-case, then delete everything that is not a to z or white space."""
-    return F.regexp_replace(F.lower(_col(c)), f"[^a-z{WHITE_SPACE_CHARS}]", "")
+    plain = F.regexp_replace(F.lower(_col(c)), r"[!-`{-\x7F\x00-\x08\x0E-\x1B]+", "")
+    return let(plain, lambda t: F.when(is_ascii(t), t).otherwise(F.regexp_replace(t, f"[^a-z{WHITE_SPACE_CHARS}]+", "")))
 
 
 def split_space(c: Column | str) -> Column:
     """Split at every white-space character, dropping empty tokens."""
-    return F.filter(F.split(_col(c), WS), lambda t: t != "")
+    pieces = let(_col(c), lambda t: F.when(is_ascii(t), F.split(t, ASCII_WS)).otherwise(F.split(t, WS)))
+    return F.filter(pieces, lambda t: t != "")
 
 
 def without_words(tokens: Column, words: Iterable[str]) -> Column:

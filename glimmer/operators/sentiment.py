@@ -15,11 +15,19 @@ single projection over its own word array:
   directly follows the word; each score is clamped to [-1, 1];
 - polarity is the mean score (0 with none), rounded to 6 places.
 
-No Python runs per row; no shuffle is needed.
+Whole tables are scored by a short function over Arrow batches of texts, which
+takes a fraction of the time of the same rules as a column expression; that
+expression serves texts within arrays.  No shuffle is needed.
 """
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
+from functools import cache
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +62,7 @@ class Lexicon:
     """
 
     def __init__(self, entries: list[tuple[str, float, float | None]]):
-        self.words = [w for w, _, _ in entries]
+        self.words, self.entries = [w for w, _, _ in entries], entries
         if not entries:
             self.map = F.expr("map_from_arrays(CAST(array() AS ARRAY<STRING>), "
                               "CAST(array() AS ARRAY<STRUCT<p: DOUBLE, f: DOUBLE>>))")
@@ -78,10 +86,14 @@ def _neg(word: Column) -> Column:
     return F.coalesce(word.isin(*NEGATION_WORDS) | word.endswith("n't"), F.lit(False))
 
 
+def _lowered(text: Column) -> Column:
+    return F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("’"), F.lit("'"))
+
+
 def text_words(text: Column | str) -> Column:
     """The words of a text: (w, b), the lower-cased word and whether '!' follows it directly."""
     text = F.col(text) if isinstance(text, str) else text
-    norm = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("’"), F.lit("'"))
+    norm = _lowered(text)
 
     def element(run: Column) -> Column:
         bang = run.endswith("!")
@@ -126,10 +138,47 @@ def polarity(text: Column | str, lex: Lexicon) -> Column:
     return mean_score(F.transform(text_words(text), lambda x: F.struct(x["w"].alias("w"), x["b"].alias("b"), lex.lookup(x["w"]).alias("i"))))
 
 
+@cache
+def _word_run() -> str:
+    """``_WORD_RUN`` for Python's regular expressions, which know no letters and digits by category."""
+    of_words = [unicodedata.category(chr(c)) in ("Lu", "Ll", "Lt", "Lm", "Lo", "Nd") for c in range(sys.maxunicode + 1)] + [False]
+    edges = [c for c in range(1, len(of_words)) if of_words[c] != of_words[c - 1]]
+    return "['" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2], edges[1::2])) + "]+!?"
+
+
+def text_scorer(entries: list[tuple[str, float, float | None]]):
+    """A function from a lower-cased text to its mean score, by the rules of ``mean_score``."""
+    known = {word + bang: (p * 1.0, f, EXCLAMATION_FACTOR if bang else 1.0) for word, p, f in entries for bang in ("", "!")}
+    plain, any_run = re.compile("[a-z0-9']+!?"), re.compile(_word_run())
+    negates = lambda run: run.removesuffix("!") in NEGATION_WORDS or run.removesuffix("!").endswith("n't")
+
+    def score(text: str) -> float:
+        runs = (plain if text.isascii() else any_run).findall(text)
+        total, n = 0.0, 0
+        for i in [i for i, run in enumerate(runs) if run in known]:
+            p, f, bang = known[runs[i]]
+            if f is not None and i + 1 < len(runs) and runs[i + 1] in known:
+                continue  # it modifies the next word
+            factor = known.get(runs[i - 1], (0, None))[1] if i else None
+            negated = i > 0 and negates(runs[i - 1]) or factor is not None and i > 1 and negates(runs[i - 2])
+            value = p * (1.0 if factor is None else factor) * (NEGATION_FACTOR if negated else 1.0) * bang
+            total += max(-1.0, min(1.0, value))
+            n += 1
+        return total / n if n else 0.0
+
+    return score
+
+
 def with_polarity(df: DataFrame, lex: Lexicon, text_column: str = "text",
                   out: str = "polarity") -> DataFrame:
     """Add the polarity of each row's text."""
-    return df.withColumn(out, polarity(text_column, lex))
+    score = text_scorer(lex.entries)
+
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array([score(text) for text in texts.to_pylist()], pa.float64())
+
+    return df.withColumn(out, F.round(scores(_lowered(F.col(text_column))), 6))
 
 
 def label(p: Column | str, positive: float = POSITIVE_THRESHOLD,

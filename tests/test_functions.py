@@ -97,3 +97,15 @@ def test_parse_price(spark, value, expected):
 def test_cloud_words(spark):
     got = one(spark, text.cloud_words("v", ENGLISH_STOP_WORDS), "The pump's 2 pumps, glass; 2020 it's")
     assert got == ["pump", "pumps", "glass"]
+
+
+def test_tables_and_expressions_score_alike(spark):
+    """Made-up texts of odd words: numerals that are no digits, other alphabets, curly apostrophes, marks."""
+    import random
+    rng = random.Random(3)
+    pieces = ["good", "very", "bad", "not", "don’t", "isn't", "GOOD!", "very!", "½", "²", "٣", "добро", "é", "'", "_", "!", "İ", "𝒳", "一", " ", " ", " ", " ", "-", "Ⅷ", "e\u0301"]
+    texts = [("".join(rng.choices(pieces, k=rng.randrange(30))),) for _ in range(2000)] + [(None,), ("",)]
+    lex = sentiment.Lexicon([("good", 0.5, None), ("very", 0.2, 1.5), ("bad", -0.7, None), ("добро", 0.9, None)])
+    rows = sentiment.with_polarity(spark.createDataFrame(texts, "text string"), lex)
+    assert rows.where(~sentiment.polarity("text", lex).eqNullSafe(rows["polarity"])).count() == 0
+    assert rows.where("polarity <> 0").count() > 1000
