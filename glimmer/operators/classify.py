@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +55,28 @@ def aspect(text: Column | str, keywords: Rules = ASPECT_KEYWORDS) -> Column:
     return F.coalesce(let(F.lower(_col(text)), scored), F.lit(NO_ASPECT))
 
 
+def text_aspect(text: Column | str, keywords: Rules = ASPECT_KEYWORDS) -> Column:
+    """``aspect`` of a whole table's texts, by a short function over Arrow batches.
+
+    Each text is judged once: filters on the tag stay behind it.
+    """
+    distinct = [(name, tuple(dict.fromkeys(words))) for name, words in keywords]
+
+    def best(text: str | None) -> str:
+        found, most = NO_ASPECT, 0
+        for name, words in distinct:
+            hits = sum([word in text for word in words]) if text else 0
+            if hits > most:
+                found, most = name, hits
+        return found
+
+    @F.arrow_udf("string")
+    def tags(texts: pa.Array) -> pa.Array:
+        return pa.array([best(text) for text in texts.to_pylist()], pa.string())
+
+    return tags.asNondeterministic()(F.lower(_col(text)))
+
+
 def classify_aspect(df: DataFrame, keywords: Rules = ASPECT_KEYWORDS,
                     text_column: str = "text", out: str = "tag") -> DataFrame:
     """Add the aspect tag of each row's raw text (markup kept, title ignored)."""

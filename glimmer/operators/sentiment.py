@@ -149,11 +149,19 @@ def _word_run() -> str:
 def text_scorer(entries: list[tuple[str, float, float | None]]):
     """A function from a lower-cased text to its mean score, by the rules of ``mean_score``."""
     known = {word + bang: (p * 1.0, f, EXCLAMATION_FACTOR if bang else 1.0) for word, p, f in entries for bang in ("", "!")}
-    plain, any_run = re.compile("[a-z0-9']+!?"), re.compile(_word_run())
+    any_run = re.compile(_word_run())
+    # In ASCII texts the runs are what white space parts, once all other characters are spaces.
+    spaced = bytes(c if chr(c) in "abcdefghijklmnopqrstuvwxyz0123456789'!" else 32 for c in range(256))
     negates = lambda run: run.removesuffix("!") in NEGATION_WORDS or run.removesuffix("!").endswith("n't")
 
+    def words(text: str) -> list[str]:
+        if not text.isascii():
+            return any_run.findall(text)
+        text = text.encode().translate(spaced).decode()
+        return [run for run in text.replace("!", "! ").split() if run != "!"] if "!" in text else text.split()
+
     def score(text: str) -> float:
-        runs = (plain if text.isascii() else any_run).findall(text)
+        runs = words(text)
         total, n = 0.0, 0
         for i in [i for i, run in enumerate(runs) if run in known]:
             p, f, bang = known[runs[i]]

@@ -67,11 +67,9 @@ def label_reviews(reviews: DataFrame, lexicon: DataFrame,
 
     The free-tag grouping rules map the three aspect names onto themselves
     and 'other' onto the dropped group, so dropping 'other' is that step.
-    The tag comes out of ``inline``, so that it is computed once and the
-    filter on it stays behind the dealing out of rows.
     """
     projected = spread(prepare.project_reviews(reviews, extra_review_columns))
-    tagged = projected.select("*", F.inline(F.array(F.struct(classify.aspect("text").alias("tag")))))
+    tagged = projected.withColumn("tag", classify.text_aspect("text"))
     return sentiment.score_sentiment(tagged.filter(F.col("tag") != NO_ASPECT), lexicon)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ def one(spark, col, value, schema="v string"):
 ])
 def test_aspect(spark, value, expected):
     assert one(spark, classify.aspect(F.col("v")), value) == expected
+    assert one(spark, classify.text_aspect("v"), value) == expected
 
 
 @pytest.mark.parametrize("value, expected", [
@@ -109,3 +112,14 @@ def test_tables_and_expressions_score_alike(spark):
     rows = sentiment.with_polarity(spark.createDataFrame(texts, "text string"), lex)
     assert rows.where(~sentiment.polarity("text", lex).eqNullSafe(rows["polarity"])).count() == 0
     assert rows.where("polarity <> 0").count() > 1000
+
+
+def test_scores_of_tables_and_of_columns_agree(spark):
+    # Made-up texts of words and marks in any order.
+    rng = random.Random(5)
+    pieces = ["good", "bad", "very", "not", "isn't", "!", "!!", " ", " ", " ", "-", "\u00e9", "\t", "\x1c", "7", "'", "\u2019", "\n"]
+    texts = spark.createDataFrame([("".join(rng.choices(pieces, k=12)),) for _ in range(600)], "text string")
+    lexicon = sentiment.Lexicon([("bad", -0.7, None), ("good", 0.7, None), ("very", 0.2, 1.3)])
+    scored = sentiment.with_polarity(texts, lexicon).withColumn("expected", sentiment.polarity("text", lexicon))
+    assert scored.where("polarity != expected").collect() == []
+    assert scored.where("polarity != 0").count() > 200
