@@ -125,3 +125,19 @@ def test_cloud_manifest(spark):
                                "c string, t string")
     got = [(r.c, r.t, r.review_count, r.wordcloud_file) for r in terms.cloud_manifest(df, ["c", "t"]).collect()]
     assert got == [("Sun Protection", "Quality", 2, "Sun_Protection_Quality.png")]
+
+
+def test_term_stats_count_reviews_and_repeats(spark):
+    rows = [("a", 1, ["x", "y", "x"]), ("a", 1, ["x"]), (None, 1, ["x"]), ("a", None, ["y"]), ("a", 2, []), ("b", 2, None)]
+    docs = spark.createDataFrame(rows, "g string, stars int, tokens array<string>").coalesce(1)
+    got = {tuple(r) for r in terms.term_stats(docs, ["g", "stars"]).collect()}
+    assert got == {("a", 1, "x", 3, 2), ("a", 1, "y", 1, 1), (None, 1, "x", 1, 1), ("a", None, "y", 1, 1)}
+    assert {tuple(r) for r in terms.term_stats(docs, []).collect()} == {("x", 4, 3), ("y", 2, 2)}
+
+
+def test_weights_are_summed_where_the_reviews_are(spark):
+    rows = [(g, 1000, [g, "x", "rare"], ["x", g], [1.0, 1.0]) for g in "ab" * 500]
+    docs = spark.createDataFrame(rows, "g string, _n long, tokens array<string>, _terms array<string>, _idfs array<double>").coalesce(1)
+    got = {(r.g, r.term): round(r._w, 6) for r in terms.summed_weights(docs, ["g"]).collect()}
+    assert got == {(g, term): round(500 / 2 ** 0.5, 6) for g in "ab" for term in (g, "x")}
+    assert terms.summed_weights(docs, ["g"]).count() == 4
