@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from glimmer import defaults, settings
 from glimmer.defaults import GROUP_KEYS
-from glimmer.functions import text
+from glimmer.functions import text, word_lists
 from glimmer.operators import aggregates, classify, prepare, quality, terms
 from glimmer.plans import labelling, reports
 from glimmer.plans.reports import as_category
@@ -378,7 +378,7 @@ def approx_review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ text and terms
 
 def _topic_tokens(df: DataFrame) -> F.Column:
-    return text.remove_stop_words(text.tokenize("text"))
+    return word_lists.topic_tokens("text", defaults.ENGLISH_STOP_WORDS)
 
 
 def clean_review_text(spark: SparkSession, root: str) -> DataFrame:
@@ -450,7 +450,7 @@ def word_cloud_frequencies(spark: SparkSession, root: str) -> DataFrame:
 def word_cloud_phrases(spark: SparkSession, root: str) -> DataFrame:
     """Word-cloud counts per group with two-word phrases (collocations) formed within reviews."""
     a = _analysis(spark, root)
-    docs = a.select(*GROUP_KEYS, text.cloud_words(text.strip_html("text")).alias("words"))
+    docs = a.select(*GROUP_KEYS, word_lists.cloud_words("text", ()).alias("words"))
     cloud = terms.word_cloud_phrases(docs, list(GROUP_KEYS), defaults.ENGLISH_STOP_WORDS)
     return as_category(cloud.select(*GROUP_KEYS, "term", "count", "weight", "is_phrase"))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glimmer.defaults import ENGLISH_STOP_WORDS, SHORT_STOP_WORDS
-from glimmer.functions import text
+from glimmer.functions import text, word_lists
 from glimmer.operators import classify, prepare, sentiment
 
 
@@ -123,3 +123,24 @@ def test_scores_of_tables_and_of_columns_agree(spark):
     scored = sentiment.with_polarity(texts, lexicon).withColumn("expected", sentiment.polarity("text", lexicon))
     assert scored.where("polarity != expected").collect() == []
     assert scored.where("polarity != 0").count() > 200
+
+
+#: Made up for the test: markup, character references, spaces and letters of many kinds.
+ODD_TEXTS = [
+    None, "", " ", "Good value,\tI'd buy it's 2 again!", "end.<br />Next<BR>one <script>x = 1;</SCRIPT >b<!-- no\n-->c < d > e <3",
+    "&lt;b&gt; &amp;lt; &AMP; &#39;s &#X41;b &#0; &#xD800; &#1114112; &#65279; &#x1F600; &#12345678; &# &", "a\x1cb\x85c\xa0d e　f​g\x00h\x7fi",
+    "Ésta CREMA está muy-bien, ΟΔΟΣ İstanbul Kelvin ½ ² ٣٤ x's 's _a_ 12's don't", "日本語 のテスト ✨️ éclair",
+]
+
+
+def test_word_lists_match_the_column_expressions(spark):
+    table = spark.createDataFrame([(text,) for text in ODD_TEXTS], "text string")
+    stop = ("the", "it", "b", "i'd")
+    pairs = [
+        (word_lists.report_terms("text", stop), text.letter_terms(text.clean_text("text", stop))),
+        (word_lists.topic_tokens("text", stop), text.remove_stop_words(text.tokenize("text"), stop)),
+        (word_lists.cloud_words("text", stop), text.cloud_words(text.strip_html("text"), stop)),
+    ]
+    for found, wanted in pairs:
+        for row in table.select("text", found.alias("found"), wanted.alias("wanted")).collect():
+            assert row.found == row.wanted, row.text
