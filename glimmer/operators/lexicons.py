@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glimmer.operators.sentiment import mean_score, text_words
+from glimmer.operators.sentiment import mean_score, text_words, with_polarity
 from glimmer.settings import materialize
 
 #: Reviews that a learnt word must occur in, and the least polarity it must have.
 LEAST_REVIEWS, LEAST_POLARITY = 5, 0.1
+#: Words of a lexicon that every task can hold.
+MAX_HELD_WORDS = 200_000
 
 
 def learn_lexicon(reviews: DataFrame, text_column: str = "text", rating_column: str = "rating") -> DataFrame:
@@ -18,9 +20,10 @@ def learn_lexicon(reviews: DataFrame, text_column: str = "text", rating_column:
     A word's polarity is how far the mean rating of its reviews lies from the
     mean of all, as a share of what is possible in that direction.
     """
-    rated = materialize(reviews.select(F.col(rating_column).alias("rating"), F.array_distinct(F.transform(text_words(text_column), lambda x: x["w"])).alias("words")))
-    mean = F.lit(rated.agg(F.avg("rating")).first()[0]).cast("double")
-    words = rated.select("rating", F.explode("words").alias("word")).groupBy("word").agg(
+    rated = reviews.select(F.col(rating_column).alias("rating"), F.array_distinct(F.transform(text_words(text_column), lambda x: x["w"])).alias("words"))
+    mean = F.lit(reviews.agg(F.avg(rating_column)).first()[0]).cast("double")
+    # A plain explode would first filter by the words, and so find them twice.
+    words = rated.select("rating", F.explode_outer("words").alias("word")).where("word IS NOT NULL").groupBy("word").agg(
         F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("own"))
     above = F.col("own") - mean
     polarity = F.round(F.when(above > 0, above / (5 - mean)).when(above < 0, above / (mean - 1)).otherwise(0.0), 6)
@@ -28,8 +31,20 @@ def learn_lexicon(reviews: DataFrame, text_column: str = "text", rating_column:
     return found.where(F.abs("polarity") >= LEAST_POLARITY)
 
 
+def score_texts(reviews: DataFrame, entries: DataFrame, text_column: str = "text", out: str = "polarity") -> DataFrame:
+    """Add the polarity of each text under a lexicon (word, p, f) of any size.
+
+    Texts are scored where they are while every task can hold the lexicon;
+    only for a larger one are their words joined to it.
+    """
+    held = entries.select("word", "p", "f").limit(MAX_HELD_WORDS + 1).collect()
+    if len(held) <= MAX_HELD_WORDS:
+        return with_polarity(reviews, [tuple(entry) for entry in held], text_column, out)
+    return score_by_join(materialize(reviews), entries, text_column, out)
+
+
 def score_by_join(reviews: DataFrame, entries: DataFrame, text_column: str = "text", out: str = "polarity") -> DataFrame:
-    """Add the polarity of each text under a lexicon (word, p, f) too large to stand in the query.
+    """Add the polarity of each text under a lexicon (word, p, f) too large for one task.
 
     Gives the scores of ``sentiment.with_polarity``.  Each distinct text is
     scored once: its words are joined to the lexicon, and put back in their

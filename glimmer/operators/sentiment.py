@@ -177,10 +177,10 @@ def text_scorer(entries: list[tuple[str, float, float | None]]):
     return score
 
 
-def with_polarity(df: DataFrame, lex: Lexicon, text_column: str = "text",
+def with_polarity(df: DataFrame, lex: Lexicon | list[tuple[str, float, float | None]], text_column: str = "text",
                   out: str = "polarity") -> DataFrame:
-    """Add the polarity of each row's text."""
-    score = text_scorer(lex.entries)
+    """Add the polarity of each row's text by a lexicon or its entries, which every task holds."""
+    score = text_scorer(lex.entries if isinstance(lex, Lexicon) else lex)
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:

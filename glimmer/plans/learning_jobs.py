@@ -43,8 +43,8 @@ def relabel_with_learned_lexicon(spark: SparkSession, root: str) -> DataFrame:
     out = settings.job_dir(spark, "relabel_with_learned_lexicon", root)
     lexicons.learn_lexicon(labelling.spread(reviews.select("text", "rating"))).write.mode("overwrite").parquet(out + "/lexicon")
     learnt = spark.read.parquet(out + "/lexicon").select("word", F.col("polarity").alias("p"), F.lit(None).cast("double").alias("f"))
-    scored = settings.materialize(labelling.scored_reviews(products, reviews, lexicon).select("parent_asin", "user_id", "text", "tag", "sentiment"))
-    found = lexicons.score_by_join(scored, learnt, out="learned_polarity")
+    scored = labelling.scored_reviews(products, reviews, lexicon).select("parent_asin", "user_id", "text", "tag", "sentiment")
+    found = lexicons.score_texts(scored, learnt, out="learned_polarity")
     return found.withColumn("learned_sentiment", sentiment.label("learned_polarity"))
 
 

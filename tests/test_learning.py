@@ -44,6 +44,17 @@ def test_joined_lexicon_scores_like_the_small_one(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_texts_are_scored_in_place_while_tasks_can_hold_the_lexicon(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "good good!"), (2, None), (3, "not bad"), (3, "not bad")], "n int, text string")
+    entries = spark.createDataFrame([("good", 0.7, None), ("bad", -0.6, None)], "word string, p double, f double")
+    held = lexicons.score_texts(rows, entries)
+    assert "Exchange" not in held._jdf.queryExecution().toString()
+    monkeypatch.setattr(lexicons, "MAX_HELD_WORDS", 1)
+    joined = lexicons.score_texts(rows, entries)
+    assert "Join" in joined._jdf.queryExecution().toString()
+    assert sorted(map(tuple, held.collect())) == sorted(map(tuple, joined.collect()))
+
+
 def test_learnt_lexicon(spark, small_root):
     reviews = spark.read.parquet(f"{small_root}/reviews.parquet").select("text", "rating")
     rows = reviews.collect()
