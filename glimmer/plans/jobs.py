@@ -240,7 +240,7 @@ def build_analysis_table(spark: SparkSession, root: str) -> DataFrame:
 def _split(spark: SparkSession, root: str, job: str) -> DataFrame:
     out = settings.job_dir(spark, job, root)
     rows = _analysis(spark, root)
-    folders = files.write_by_category(rows, out)
+    folders = files.write_by_category(rows, out, stored=True)
     return (files.read_by_category(spark, out, folders, rows.schema)
             .groupBy("new_main_category", "folder")
             .agg(F.count(F.lit(1)).alias("review_count")))

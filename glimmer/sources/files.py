@@ -253,15 +253,16 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- category split
 
-def write_by_category(df: DataFrame, path: str, key: str = "new_main_category") -> list[str]:
+def write_by_category(df: DataFrame, path: str, key: str = "new_main_category", stored: bool = False) -> list[str]:
     """One dataset per non-null category, in folders named by the category with '_' for spaces.
 
-    The rows are computed once; each folder is then replaced by all its rows
-    in as many files as they need, so a rerun after a stop repairs every
-    folder.  Categories whose names differ only in '_' and space share one.
-    Returns the folder names.
+    The rows are computed once, unless ``df`` is ``stored`` already; each folder
+    is then replaced by all its rows in as many files as they need, so a rerun
+    after a stop repairs every folder.  Categories whose names differ only in
+    '_' and space share one.  Returns the folder names.
     """
-    rows = materialize(df.filter(F.col(key).isNotNull()))
+    rows = df.filter(F.col(key).isNotNull())
+    rows = rows if stored else materialize(rows)
     folder = F.replace(F.col(key), F.lit(" "), F.lit("_"))
     folders = sorted(r[0] for r in rows.select(folder).distinct().collect())
     for name in folders:
@@ -274,4 +275,4 @@ def read_by_category(spark: SparkSession, path: str, folders: Sequence[str], sch
     if not folders:
         return spark.createDataFrame([], schema).withColumn("folder", F.lit(None).cast("string"))
     rows = spark.read.schema(schema).parquet(*(f"{path}/{f}" for f in folders))
-    return rows.withColumn("folder", F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1))
+    return rows.withColumn("folder", F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))

@@ -94,6 +94,13 @@ def test_split_by_category_rerun_repairs_folders(spark, tmp_path):
     assert got == sorted((r[0], r[1], r[0].replace(" ", "_")) for r in second.collect() if r[0])
 
 
+def test_stored_rows_are_split_without_another_copy(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([("Makeup", 1), (None, 2)], "new_main_category string, v int").write.parquet(str(tmp_path / "rows"))
+    monkeypatch.delattr(files, "materialize")
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    folders = files.write_by_category(stored, str(tmp_path / "split"), stored=True)
+    assert [tuple(r) for r in files.read_by_category(spark, str(tmp_path / "split"), folders, stored.schema).collect()] == [("Makeup", 1, "Makeup")]
+
 
 def test_names_that_share_or_escape_a_folder(spark, tmp_path):
     rows = spark.createDataFrame([("Sun Care", 1), ("Sun_Care", 2), ("Men's Care: 100%", 3)], "new_main_category string, v int")
