@@ -26,12 +26,16 @@ import re
 import sys
 import unicodedata
 from functools import cache
+from string import ascii_lowercase, digits
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glimmer.functions.exprs import let, sql_double, sql_string
+from glimmer.functions.word_lists import ascii_table, ascii_words, by_script
 from glimmer.defaults import (EXCLAMATION_FACTOR, NEGATION_FACTOR, NEGATION_WORDS,
                               NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD)
 
@@ -146,22 +150,19 @@ def _word_run() -> str:
     return "['" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2], edges[1::2])) + "]+!?"
 
 
+def _known_runs(entries: list[tuple[str, float, float | None]]) -> dict[str, tuple[float, float | None, float]]:
+    """Polarity, intensifier factor and exclamation factor of each lexicon word, without and with '!'."""
+    return {word + bang: (p * 1.0, f, EXCLAMATION_FACTOR if bang else 1.0) for word, p, f in entries for bang in ("", "!")}
+
+
 def text_scorer(entries: list[tuple[str, float, float | None]]):
     """A function from a lower-cased text to its mean score, by the rules of ``mean_score``."""
-    known = {word + bang: (p * 1.0, f, EXCLAMATION_FACTOR if bang else 1.0) for word, p, f in entries for bang in ("", "!")}
+    known = _known_runs(entries)
     any_run = re.compile(_word_run())
-    # In ASCII texts the runs are what white space parts, once all other characters are spaces.
-    spaced = bytes(c if chr(c) in "abcdefghijklmnopqrstuvwxyz0123456789'!" else 32 for c in range(256))
     negates = lambda run: run.removesuffix("!") in NEGATION_WORDS or run.removesuffix("!").endswith("n't")
 
-    def words(text: str) -> list[str]:
-        if not text.isascii():
-            return any_run.findall(text)
-        text = text.encode().translate(spaced).decode()
-        return [run for run in text.replace("!", "! ").split() if run != "!"] if "!" in text else text.split()
-
     def score(text: str) -> float:
-        runs = words(text)
+        runs = any_run.findall(text)
         total, n = 0.0, 0
         for i in [i for i, run in enumerate(runs) if run in known]:
             p, f, bang = known[runs[i]]
@@ -177,14 +178,56 @@ def text_scorer(entries: list[tuple[str, float, float | None]]):
     return score
 
 
+def ascii_scorer(entries: list[tuple[str, float, float | None]]):
+    """``text_scorer`` for a whole array of ASCII texts at once."""
+    known = _known_runs(entries)
+    runs_known = pa.array(list(known), pa.string())
+    # The last row stands for runs that are not in the lexicon.
+    p, f, bang = np.array([*known.values(), (0.0, None, 1.0)], float).T
+    # Runs are what white space parts, once all other characters are spaces.
+    table = ascii_table(ascii_lowercase + digits + "'!", " ")
+    negations = pa.array([word + bang for word in NEGATION_WORDS for bang in ("", "!")], pa.string())
+
+    def scores(texts: pa.Array) -> pa.Array:
+        row, runs = ascii_words(pc.replace_substring(texts, "!", "! "), table)
+        words = pc.not_equal(runs, "!")
+        row, runs = row[words.to_numpy(zero_copy_only=False)], runs.filter(words)
+        # Two places without a run before all others and one behind them, so that every run has neighbours.
+        row = np.r_[-1, -1, row, -1]
+        entry = np.r_[-1, -1, pc.fill_null(pc.index_in(runs, value_set=runs_known), -1).to_numpy(zero_copy_only=False), -1]
+
+        def negates(at: np.ndarray, of: np.ndarray) -> np.ndarray:
+            found = np.zeros(len(at), bool)
+            held = np.flatnonzero(row[at] == of)
+            near = runs.take(pa.array(at[held] - 2))
+            found[held] = pc.or_(pc.is_in(near, value_set=negations), pc.or_(pc.ends_with(near, "n't"), pc.ends_with(near, "n't!"))).to_numpy(zero_copy_only=False)
+            return found
+
+        at = np.flatnonzero(entry >= 0)
+        modifies = ~np.isnan(f[entry[at]]) & (row[at + 1] == row[at]) & (entry[at + 1] >= 0)
+        at = at[~modifies]
+        own, of = entry[at], row[at]
+        factor = np.where(row[at - 1] == of, f[entry[at - 1]], np.nan)
+        intensified = ~np.isnan(factor)
+        negated = negates(at - 1, of)
+        negated[intensified] |= negates(at[intensified] - 2, of[intensified])
+        value = p[own] * np.where(intensified, factor, 1.0) * np.where(negated, NEGATION_FACTOR, 1.0) * bang[own]
+        value = np.where(value < 1.0, value, 1.0)
+        total, n = np.bincount(of, np.where(value > -1.0, value, -1.0), len(texts)), np.bincount(of, minlength=len(texts))
+        return pa.array(total / np.maximum(n, 1))
+
+    return scores
+
+
 def with_polarity(df: DataFrame, lex: Lexicon | list[tuple[str, float, float | None]], text_column: str = "text",
                   out: str = "polarity") -> DataFrame:
     """Add the polarity of each row's text by a lexicon or its entries, which every task holds."""
-    score = text_scorer(lex.entries if isinstance(lex, Lexicon) else lex)
+    entries = lex.entries if isinstance(lex, Lexicon) else lex
+    score, in_ascii = text_scorer(entries), ascii_scorer(entries)
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array([score(text) for text in texts.to_pylist()], pa.float64())
+        return by_script(texts, in_ascii, lambda others: pa.array([score(text) for text in others.to_pylist()], pa.float64()))
 
     return df.withColumn(out, F.round(scores(_lowered(F.col(text_column))), 6))
 

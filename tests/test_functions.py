@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +145,11 @@ def test_word_lists_match_the_column_expressions(spark):
     for found, wanted in pairs:
         for row in table.select("text", found.alias("found"), wanted.alias("wanted")).collect():
             assert row.found == row.wanted, row.text
+
+
+def test_ascii_texts_score_as_one_by_one():
+    # Texts made up for the test, with every rule of the score.
+    texts = ["", "!", "good", "not very good!", "isn't good", "very", "good very", "never very good! bad", "x good!! 'good", "very! good"]
+    entries = [("good", 0.7, None), ("bad", -0.7, None), ("very", 0.2, 1.3)]
+    one = sentiment.text_scorer(entries)
+    assert sentiment.ascii_scorer(entries)(pa.array(texts)).to_pylist() == [one(text) for text in texts]
